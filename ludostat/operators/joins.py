@@ -1,0 +1,27 @@
+"""Joins against lookup tables: broadcast only after checking the lookup's size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this many rows are shipped to every task; larger ones are shuffled,
+# where adaptive execution can still split a skewed key.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``facts`` to ``lookup``, broadcasting the lookup only when it is proven small.
+
+    The row count is taken on the lookup itself, so call this with a lookup that is
+    cheap to count (a checkpointed or cached dimension).
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return facts.join(F.broadcast(lookup), on, how)
+    return facts.join(lookup, on, how)
