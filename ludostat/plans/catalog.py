@@ -198,3 +198,43 @@ def missing_field_flags(versions: DataFrame) -> DataFrame:
         "game_id",
         *[is_missing_field(_v(), f).alias(f) for f in SCALAR_FIELDS + LIST_FIELDS],
     )
+
+
+def duplicate_game_keys(keyed: DataFrame) -> DataFrame:
+    """Games held by two or more records, with the top-level fields that differ.
+
+    Field values are compared as parsed JSON (objects compare regardless of key
+    order); a field absent from some versions counts as changed. Only games that do
+    repeat are expanded to one row per field.
+    """
+    ok = keyed.filter("key_ok")
+    repeated = (
+        ok.groupBy("game_id")
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("versions"),
+            F.min_by("shard_id", "src_pos").alias("first_shard_id"),
+            F.max_by("shard_id", "src_pos").alias("last_shard_id"),
+        )
+        .filter(F.col("versions") >= 2)
+    )
+    fields = ok.join(repeated.select("game_id"), "game_id", "left_semi").select(
+        "game_id",
+        F.explode(F.from_json("record", "map<string,string>")).alias("field", "_raw"),
+    )
+    canonical = F.coalesce(F.to_json(F.try_parse_json("_raw")), F.lit("null"))
+    per_field = fields.groupBy("game_id", "field").agg(
+        F.count(F.lit(1)).alias("_present"), F.count_distinct(canonical).alias("_values")
+    )
+    with_versions = per_field.join(repeated.select("game_id", "versions"), "game_id")
+    changed = (
+        with_versions.filter((F.col("_values") > 1) | (F.col("_present") < F.col("versions")))
+        .groupBy("game_id")
+        .agg(F.array_sort(F.collect_set("field")).alias("changed_fields"))
+    )
+    return repeated.join(changed, "game_id", "left").select(
+        "game_id",
+        "versions",
+        "first_shard_id",
+        "last_shard_id",
+        F.coalesce("changed_fields", F.array().cast("array<string>")).alias("changed_fields"),
+    )

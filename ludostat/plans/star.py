@@ -115,3 +115,25 @@ def build_star(clean: DataFrame) -> dict[str, DataFrame]:
         "bridge_game_genres": bridge_game_genres(clean, genres),
         "fact_game_statistics": fact_game_statistics(clean, developers, publishers, dates),
     }
+
+
+def extend_first_seen_dimension(
+    stored: DataFrame, clean: DataFrame, value: str, id_col: str, name_col: str
+) -> DataFrame:
+    """Add the new catalog's unseen values to a stored dimension, keeping stored ids.
+
+    New values take ids m+1, m+2, ... (m the largest stored id) in order of their first
+    src_pos in the new catalog; stored values keep their ids even when unused now.
+    """
+    firsts = clean.filter(F.col(value).isNotNull()).groupBy(F.col(value).alias(name_col)).agg(
+        F.min("src_pos").alias("_first")
+    )
+    unseen = firsts.join(stored.select(name_col), name_col, "left_anti")
+    numbered = dense_number(unseen, ["_first"], "_n")
+    top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_m")).withColumn("_one", F.lit(1))
+    added = (
+        numbered.withColumn("_one", F.lit(1))
+        .join(F.broadcast(top), "_one")
+        .select((F.col("_m") + F.col("_n")).cast("int").alias(id_col), name_col)
+    )
+    return stored.select(F.col(id_col).cast("int").alias(id_col), name_col).unionByName(added)
