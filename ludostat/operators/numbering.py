@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,16 +46,24 @@ def _partitions(spark: SparkSession, partitions: int | None) -> int:
 
 
 def _indexed(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partitioned, sorted rows with their partition and in-partition index, frozen.
+
+    The input is persisted for the duration, so sampling the range bounds and
+    writing the checkpoint evaluate it once.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = _partitions(spark, partitions)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     laid_out = (
-        df.repartitionByRange(n, *order)
+        source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_IDX, F.monotonically_increasing_id() - (F.col(_PID).cast("long") * F.lit(1 << 33)))
     )
-    return laid_out.checkpoint(eager=True)
+    frozen = laid_out.checkpoint(eager=True)
+    source.unpersist()
+    return frozen
 
 
 def running_offset(

@@ -8,6 +8,7 @@ tasks, and a single file never needs more than one task's memory.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,14 +42,30 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     )
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread file rows over at least as many tasks as the session's shuffle width.
+
+    A table of whole files can sit in a handful of Parquet row groups, which would
+    parse every body in a few tasks; hashing on shard_id spreads them evenly. Inputs
+    that already have enough partitions are left as they are.
+    """
+    spark = files.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    if files.rdd.getNumPartitions() >= width:
+        return files
+    return files.repartition(width, "shard_id")
+
+
 def scan_keyed_json(files: DataFrame) -> DataFrame:
     """One row per (file, key) pair of every readable file, in file order.
 
     ``pos`` is the 1-based place of the pair in its body; ``src_pos`` numbers all rows
     1..n by (exported_at, shard_id, pos). Files are numbered first (one row per file,
     weighted by its pair count), so records themselves are never globally sorted.
+    Bodies are parsed once: the parsed files are kept for the numbering and the explode.
     """
-    parsed = parse_catalog_files(files.select("shard_id", "exported_at", "body")).drop("body")
+    source = spread_files(files.select("shard_id", "exported_at", "body"))
+    parsed = parse_catalog_files(source).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     sizes = parsed.select("shard_id", "exported_at", F.coalesce(F.size(_ENTRIES), F.lit(0)).alias("_pairs"))
     offsets = running_offset(sizes, ["exported_at", "shard_id"], "_offset", weight="_pairs").select(
         "shard_id", "_offset"
