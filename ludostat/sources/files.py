@@ -26,6 +26,11 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "lineSep": "\n",
 }
+# Spark reads a quoted empty field as the empty string and then, since that equals
+# the null marker, as null. Quoted empties are read as this marker instead and mapped
+# back to "" afterwards, so null and "" stay apart.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -34,7 +39,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": _EMPTY_MARK,
     "mode": "FAILFAST",
 }
 
@@ -74,7 +79,14 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` back with the given column types."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(folder)
+    raw = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(folder)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return raw.select(*cols)
 
 
 def csv_round_trip(df: DataFrame, parent: str) -> DataFrame:
