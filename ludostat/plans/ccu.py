@@ -137,3 +137,54 @@ def peak_ccu_merge(fact: DataFrame, samples: DataFrame) -> DataFrame:
         "observed_peak",
         F.greatest("catalog_peak_ccu", "observed_peak").alias("peak_ccu"),
     )
+
+
+# Reference SQL (DuckDB) over the raw ccu_samples table, used to test the plans above.
+_VALID_SAMPLES_SQL = """
+SELECT DISTINCT msg_id, game_id, sampled_at, players
+FROM ccu_samples WHERE players IS NOT NULL AND players >= 0
+"""
+
+DAILY_PEAKS_SQL = f"""
+WITH v AS ({_VALID_SAMPLES_SQL})
+SELECT game_id, CAST(timezone('UTC', sampled_at) AS DATE) AS day,
+       max(players) AS max_players, min(players) AS min_players,
+       avg(players) AS avg_players, CAST(count(*) AS BIGINT) AS samples
+FROM v GROUP BY 1, 2
+"""
+
+SAMPLE_QUALITY_SQL = """
+WITH per_msg AS (
+  SELECT game_id, msg_id, count(*) AS copies,
+         bool_or(players IS NULL OR players < 0) AS failed,
+         bool_or(received_at > sampled_at + INTERVAL 3 DAY) AS late,
+         max(sampled_at) AS sampled
+  FROM ccu_samples GROUP BY game_id, msg_id)
+SELECT game_id, CAST(sum(copies) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_msgs,
+       CAST(sum(copies) - count(*) AS BIGINT) AS redelivered,
+       CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS failed,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late,
+       max(sampled) AS last_sampled_at
+FROM per_msg GROUP BY game_id
+"""
+
+TOP_GAMES_DAILY_SQL = f"""
+WITH d AS ({DAILY_PEAKS_SQL}),
+r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY max_players DESC, game_id) AS INTEGER) AS rank,
+             game_id, max_players FROM d)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+DAILY_ACTIVE_GAMES_SQL = f"""
+WITH v AS ({_VALID_SAMPLES_SQL})
+SELECT CAST(timezone('UTC', sampled_at) AS DATE) AS day, CAST(count(DISTINCT game_id) AS BIGINT) AS active_games
+FROM v GROUP BY 1
+"""
+
+HEAVY_GAMES_SQL = f"""
+WITH v AS ({_VALID_SAMPLES_SQL}),
+c AS (SELECT game_id, count(*) AS samples FROM v GROUP BY 1),
+t AS (SELECT sum(samples) AS n FROM c)
+SELECT game_id, CAST(samples AS BIGINT) AS samples, samples / t.n AS share
+FROM c, t WHERE samples / t.n >= 0.01
+"""

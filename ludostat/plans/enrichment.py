@@ -84,3 +84,24 @@ def enrichment_outcomes(responses: DataFrame) -> DataFrame:
     return calls.join(games, "outcome", "left").select(
         "outcome", "calls", F.coalesce("games", F.lit(0).cast("long")).alias("games")
     )
+
+
+# Reference SQL (DuckDB) over the raw store_responses table, used to test the plans above.
+FINAL_RESPONSE_SQL = """
+WITH calls AS (SELECT DISTINCT * FROM store_responses),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY requested_at DESC, request_id DESC) AS rn,
+         count(*) OVER (PARTITION BY game_id) AS n_calls
+  FROM calls)
+SELECT game_id, request_id, requested_at, status, body, error, CAST(n_calls AS INTEGER) AS calls
+FROM ranked WHERE rn = 1
+"""
+
+ENRICHMENT_OUTCOMES_SQL = f"""
+WITH calls AS (SELECT DISTINCT * FROM store_responses),
+fin AS ({FINAL_RESPONSE_SQL}),
+c AS (SELECT coalesce(CAST(status AS VARCHAR), 'transport_error') AS outcome, count(*) AS calls FROM calls GROUP BY 1),
+g AS (SELECT coalesce(CAST(status AS VARCHAR), 'transport_error') AS outcome, count(*) AS games FROM fin GROUP BY 1)
+SELECT c.outcome, CAST(c.calls AS BIGINT) AS calls, CAST(coalesce(g.games, 0) AS BIGINT) AS games
+FROM c LEFT JOIN g USING (outcome)
+"""
