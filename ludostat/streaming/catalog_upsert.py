@@ -22,7 +22,10 @@ from ludostat.sources.keyed_json import parse_catalog_files, with_game_key
 
 SHARD_SCHEMA = "shard_id long, file_name string, exported_at timestamp, body string"
 
-_ORDER = F.struct("exported_at", "shard_id", "pos")
+
+def _order():
+    """Newest first: the later export, then the greater shard id, then the later position."""
+    return F.struct("exported_at", "shard_id", "pos")
 
 
 def batch_candidates(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +51,7 @@ def batch_candidates(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     best = (
         keyed.filter("key_ok")
         .groupBy("game_id")
-        .agg(F.max_by(F.struct("exported_at", "shard_id", "pos", "record"), _ORDER).alias("_b"))
+        .agg(F.max_by(F.struct("exported_at", "shard_id", "pos", "record"), _order()).alias("_b"))
         .select("game_id", "_b.*")
         .withColumn("_v", F.try_parse_json("record"))
         .select(
@@ -96,7 +99,7 @@ def start_catalog_upsert(
 def current_games(spark: SparkSession, state_root: str) -> DataFrame:
     """The games table: each game's best candidate across all batches."""
     cands = spark.read.parquet(f"{state_root.rstrip('/')}/candidates")
-    best = F.max_by(F.struct("name", "price", "discount", "peak_ccu", "shard_id", "exported_at"), _ORDER)
+    best = F.max_by(F.struct("name", "price", "discount", "peak_ccu", "shard_id", "exported_at"), _order())
     return cands.groupBy("game_id").agg(best.alias("_b")).select("game_id", "_b.*")
 
 
