@@ -219,9 +219,10 @@ def duplicate_game_keys(keyed: DataFrame) -> DataFrame:
     )
     fields = ok.join(repeated.select("game_id"), "game_id", "left_semi").select(
         "game_id",
-        F.explode(F.from_json("record", "map<string,string>")).alias("field", "_raw"),
+        F.explode(F.from_json("record", "map<string,variant>")).alias("field", "_value"),
     )
-    canonical = F.coalesce(F.to_json(F.try_parse_json("_raw")), F.lit("null"))
+    # Variant JSON text is canonical: strings stay quoted and object keys are sorted.
+    canonical = F.to_json("_value")
     per_field = fields.groupBy("game_id", "field").agg(
         F.count(F.lit(1)).alias("_present"), F.count_distinct(canonical).alias("_values")
     )
