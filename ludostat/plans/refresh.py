@@ -307,3 +307,17 @@ def truncate_reload(wh: Warehouse, table: str, df: DataFrame, version: str) -> D
             entries.append((t, order, p["path"], p["status"], p["row_count"]))
     wh.write_manifest(version, entries)
     return wh.spark.read.parquet(folder)
+
+
+def merge_observed_peaks(wh: Warehouse, samples: DataFrame, version: str) -> DataFrame:
+    """Raise each published game's peak_ccu to its highest valid live sample, as a switch.
+
+    Only the game fact is replaced (no table references it), so the other published
+    tables keep their folders; merging the same samples again changes nothing.
+    """
+    from ludostat.plans.ccu import peak_ccu_merge
+
+    fact = wh.current_tables()["fact_game_statistics"]
+    merged = peak_ccu_merge(fact, samples).select("game_id", F.col("peak_ccu").alias("_merged"))
+    updated = fact.join(merged, "game_id", "left").withColumn("peak_ccu", F.coalesce("_merged", "peak_ccu"))
+    return truncate_reload(wh, "fact_game_statistics", updated.drop("_merged"), version)

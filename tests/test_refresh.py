@@ -71,3 +71,23 @@ def test_truncate_reload_repeats(spark, tmp_path):
     with pytest.raises(ValueError):
         refresh.truncate_reload(wh, "dim_genres", spark.createDataFrame([("x", "y")], "genre_id string, genre_name string"), "v3")
     assert wh.current_tables()["dim_genres"].count() == 2
+
+
+def test_observed_peaks_update_the_published_fact(spark, tmp_path):
+    from datetime import datetime
+
+    files, responses = _inputs(spark)
+    wh = refresh.Warehouse(spark, str(tmp_path / "f"))
+    refresh.full_refresh(wh, files, responses, "v1", k=4)
+    t = datetime(2026, 12, 1)
+    samples = spark.createDataFrame(
+        [(1, 30, t, t, 5000, "p"), (2, 10, t, t, 100, "p"), (3, 99, t, t, 9, "p")],
+        "msg_id long, game_id long, sampled_at timestamp, received_at timestamp, players int, collector string",
+    )
+    refresh.merge_observed_peaks(wh, samples, "v2")
+    peaks = {r["game_id"]: r["peak_ccu"] for r in wh.current_tables()["fact_game_statistics"].collect()}
+    assert peaks[30] == 5000 and peaks[10] == 500 and 99 not in peaks
+    refresh.merge_observed_peaks(wh, samples, "v3")
+    again = {r["game_id"]: r["peak_ccu"] for r in wh.current_tables()["fact_game_statistics"].collect()}
+    assert again == peaks
+    assert wh.current_tables()["bridge_game_genres"].count() == 7
