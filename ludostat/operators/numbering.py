@@ -127,3 +127,30 @@ def dense_number(
         .withColumn(out, (F.col("_start") + F.col(_IDX) + F.lit(1)).cast(out_type))
         .drop(_PID, _IDX, "_start")
     )
+
+
+def dense_number_by_position(df: DataFrame, key: str, out: str, width: int = 1 << 20) -> DataFrame:
+    """Add ``out`` = 1..n in order of ``key``, a unique non-negative integer position.
+
+    Keys fall into fixed-width buckets (``key div width``), so a bucket holds at most
+    ``width`` rows whatever the data, and the bucket totals (one row per bucket) are
+    small enough to broadcast. Each row's id is its bucket's starting offset plus its
+    rank inside the bucket. Every step is a pure function of the data, so nothing
+    needs freezing and no range bounds need sampling.
+    """
+    bucket = F.floor(F.col(key) / F.lit(width)).cast("long")
+    keyed = df.withColumn("_bucket", bucket)
+    totals = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_total"))
+    starts = totals.select(
+        "_bucket",
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0).cast("long"),
+        ).alias("_start"),
+    )
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    return (
+        keyed.join(F.broadcast(starts), "_bucket")
+        .withColumn(out, (F.col("_start") + rank).cast("int"))
+        .drop("_bucket", "_start")
+    )

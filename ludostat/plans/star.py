@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.operators.joins import lookup_join
-from ludostat.operators.numbering import dense_number
+from ludostat.operators.numbering import dense_number, dense_number_by_position
 
 STAR_TABLES = [
     "dim_games",
@@ -31,9 +31,12 @@ def dim_games(clean: DataFrame) -> DataFrame:
 
 
 def first_seen_dimension(clean: DataFrame, value: str, id_col: str, name_col: str) -> DataFrame:
-    """Distinct non-null values of ``value``, numbered by their first src_pos."""
+    """Distinct non-null values of ``value``, numbered by their first src_pos.
+
+    First positions are unique integers, so position buckets number them exactly.
+    """
     firsts = clean.filter(F.col(value).isNotNull()).groupBy(value).agg(F.min("src_pos").alias("_first"))
-    numbered = dense_number(firsts, ["_first"], id_col)
+    numbered = dense_number_by_position(firsts, "_first", id_col)
     return numbered.select(id_col, F.col(value).alias(name_col))
 
 
@@ -129,7 +132,7 @@ def extend_first_seen_dimension(
         F.min("src_pos").alias("_first")
     )
     unseen = firsts.join(stored.select(name_col), name_col, "left_anti")
-    numbered = dense_number(unseen, ["_first"], "_n")
+    numbered = dense_number_by_position(unseen, "_first", "_n")
     top = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_m")).withColumn("_one", F.lit(1))
     added = (
         numbered.withColumn("_one", F.lit(1))

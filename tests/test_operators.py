@@ -76,3 +76,13 @@ def test_profiles(spark):
     prof = profile.table_profile(spark.createDataFrame([(1, None), (2, "x")], "a long, b string")).collect()
     assert [(r["ordinal"], r["column_name"], r["data_type"], r["non_null"], r["row_count"], r["column_count"])
             for r in prof] == [(1, "a", "bigint", 2, 2, 2), (2, "b", "string", 1, 2, 2)]
+
+
+def test_position_numbering_across_buckets(spark):
+    from ludostat.operators.numbering import dense_number_by_position
+
+    keys = random.Random(5).sample(range(1, 10**6), 3000)
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    for width in (1, 7, 1000, 1 << 20):
+        got = sorted((r["k"], r["id"]) for r in dense_number_by_position(df, "k", "id", width=width).collect())
+        assert [i for _, i in got] == list(range(1, 3001))
