@@ -157,7 +157,7 @@ SAMPLE_QUALITY_SQL = """
 WITH per_msg AS (
   SELECT game_id, msg_id, count(*) AS copies,
          bool_or(players IS NULL OR players < 0) AS failed,
-         bool_or(epoch_us(received_at) - epoch_us(sampled_at) > 3 * 86400 * 1000000) AS late,
+         bool_or(epoch_us(received_at) - epoch_us(sampled_at) > CAST(259200000000 AS BIGINT)) AS late,
          max(sampled_at) AS sampled
   FROM ccu_samples GROUP BY game_id, msg_id)
 SELECT game_id, CAST(sum(copies) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_msgs,
