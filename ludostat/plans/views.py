@@ -160,3 +160,90 @@ def top_n_per_group(df: DataFrame, group: str | list[str], order: list, n: int)
     keys = [group] if isinstance(group, str) else group
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= n)
+
+
+# Reference SQL (DuckDB) for the views, over the eight warehouse tables, used in tests.
+GAME_GENRE_NAMES_SQL = """
+SELECT DISTINCT b.game_id, n.genre_name
+FROM bridge_game_genres b JOIN dim_genres n ON n.genre_id = b.genre_id
+"""
+
+DASHBOARD_VIEW_SQL = f"""
+WITH rows AS (
+  SELECT g.name AS game_name, dv.developer_name, pb.publisher_name, dt.release_date, dt.release_year,
+         dt.release_month, dt.release_day, f.price, f.achievements, f.peak_ccu,
+         f.average_playtime_forever, f.discount, ac.avg_ach_pct, gg.genre_name
+  FROM fact_game_statistics f
+  JOIN dim_games g USING (game_id)
+  JOIN dim_developers dv USING (developer_id)
+  JOIN dim_publishers pb USING (publisher_id)
+  JOIN dim_date dt USING (date_id)
+  LEFT JOIN fact_achievements ac USING (game_id)
+  LEFT JOIN ({GAME_GENRE_NAMES_SQL}) gg USING (game_id))
+SELECT game_name, developer_name, publisher_name, release_date, release_year, release_month, release_day,
+       string_agg(DISTINCT genre_name, ', ' ORDER BY genre_name) AS genres,
+       price, achievements, peak_ccu, average_playtime_forever, discount, avg_ach_pct
+FROM rows
+GROUP BY game_name, developer_name, publisher_name, release_date, release_year, release_month, release_day,
+         price, achievements, peak_ccu, average_playtime_forever, discount, avg_ach_pct
+"""
+
+GENRE_VIEW_SQL = f"""
+SELECT gg.genre_name, count(*) AS game_count, avg(f.price) AS avg_price,
+       CAST(sum(f.peak_ccu) AS BIGINT) AS total_peak_ccu, avg(ac.avg_ach_pct) AS avg_achievement_pct
+FROM ({GAME_GENRE_NAMES_SQL}) gg
+JOIN dim_games g USING (game_id)
+JOIN fact_game_statistics f USING (game_id)
+LEFT JOIN fact_achievements ac USING (game_id)
+GROUP BY gg.genre_name
+"""
+
+POPULARITY_VIEW_SQL = """
+SELECT f.game_id, g.name AS game_name, f.peak_ccu, f.average_playtime_forever, f.price
+FROM fact_game_statistics f JOIN dim_games g USING (game_id)
+"""
+
+ACHIEVEMENTS_VIEW_SQL = """
+SELECT f.game_id, g.name AS game_name, ac.avg_ach_pct, f.achievements, f.average_playtime_forever, f.peak_ccu
+FROM fact_game_statistics f JOIN dim_games g USING (game_id) JOIN fact_achievements ac USING (game_id)
+"""
+
+DEVELOPER_VIEW_SQL = """
+SELECT dv.developer_name, count(*) AS game_count, avg(f.price) AS avg_price,
+       CAST(sum(f.peak_ccu) AS BIGINT) AS total_peak_ccu, avg(ac.avg_ach_pct) AS avg_ach_pct
+FROM fact_game_statistics f JOIN dim_developers dv USING (developer_id)
+LEFT JOIN fact_achievements ac USING (game_id)
+GROUP BY dv.developer_name
+"""
+
+PUBLISHER_VIEW_SQL = """
+SELECT pb.publisher_name, count(*) AS game_count, avg(f.price) AS avg_price,
+       CAST(sum(f.peak_ccu) AS BIGINT) AS total_peak_ccu, avg(f.discount) AS avg_discount
+FROM fact_game_statistics f JOIN dim_publishers pb USING (publisher_id)
+GROUP BY pb.publisher_name
+"""
+
+RELEASE_YEAR_VIEW_SQL = """
+SELECT dt.release_year, count(*) AS game_count, avg(f.price) AS avg_price,
+       CASE WHEN count(f.price) > 0
+            THEN CAST(count(*) FILTER (WHERE f.price = 0) AS DOUBLE) / count(f.price) END AS free_share,
+       CAST(sum(f.peak_ccu) AS BIGINT) AS total_peak_ccu
+FROM fact_game_statistics f JOIN dim_date dt USING (date_id)
+GROUP BY dt.release_year
+"""
+
+GENRE_YEAR_TREND_SQL = f"""
+SELECT gg.genre_name, dt.release_year, count(*) AS game_count, CAST(sum(f.peak_ccu) AS BIGINT) AS total_peak_ccu
+FROM ({GAME_GENRE_NAMES_SQL}) gg
+JOIN fact_game_statistics f USING (game_id)
+JOIN dim_date dt USING (date_id)
+GROUP BY gg.genre_name, dt.release_year
+"""
+
+TOP_GAMES_PER_GENRE_SQL = f"""
+WITH ranked AS (
+  SELECT gg.genre_name, f.game_id, g.name AS game_name, f.peak_ccu,
+         row_number() OVER (PARTITION BY gg.genre_name ORDER BY f.peak_ccu DESC NULLS LAST, f.game_id) AS rank
+  FROM ({GAME_GENRE_NAMES_SQL}) gg JOIN dim_games g USING (game_id) JOIN fact_game_statistics f USING (game_id))
+SELECT genre_name, CAST(rank AS INTEGER) AS rank, game_id, game_name, peak_ccu FROM ranked WHERE rank <= 10
+"""
