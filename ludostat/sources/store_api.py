@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The global achievement-percentage endpoint, keyed by the game id.
+# The global achievement-percentage endpoint; %d takes the game id.
 ACHIEVEMENT_URL = (
-    "https://api.steampowered.com/ISteamUserStats/GetGlobalAchievementPercentagesForApp/v0002/?gameid={game_id}"
+    "https://api.steampowered.com/ISteamUserStats/GetGlobalAchievementPercentagesForApp/v0002/?gameid=%d"
 )
 PAUSE_SECONDS = 0.5
 THROTTLED_PAUSE_SECONDS = 10.0
@@ -62,9 +62,9 @@ def fetch_calls(
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
-            for gid in pdf["game_id"].tolist():
+            for gid, url in zip(pdf["game_id"].tolist(), pdf["url"].tolist()):
                 started = time.time()
-                status, body, error = transport(url_template.format(game_id=int(gid)), TIMEOUT_SECONDS)
+                status, body, error = transport(url, TIMEOUT_SECONDS)
                 elapsed = int((time.time() - started) * 1000)
                 out.append((int(gid), pd.Timestamp.now(tz="UTC"), status, body, error, elapsed, 1))
                 sleep(throttled_pause if status == 429 else pause)
@@ -72,7 +72,11 @@ def fetch_calls(
                 out, columns=["game_id", "requested_at", "status", "body", "error", "elapsed_ms", "attempt"]
             )
 
-    return games.select(F.col("game_id").cast("long")).repartition(tasks).mapInPandas(call, CALL_SCHEMA)
+    keys = games.select(
+        F.col("game_id").cast("long").alias("game_id"),
+        F.format_string(url_template, F.col("game_id").cast("long")).alias("url"),
+    )
+    return keys.repartition(tasks).mapInPandas(call, CALL_SCHEMA)
 
 
 def record_calls(calls: DataFrame, folder: str) -> DataFrame:
