@@ -111,30 +111,51 @@ def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _table_pass(table: str, df: DataFrame, keys: list[str], required: list[str]) -> DataFrame:
+    """Key and not-null violation counts of one table from one grouping on its key.
+
+    Rows are grouped by the key (map-side combined); each group carries its row count
+    and the nulls of the other required columns, so duplicates, null keys and nulls
+    all come out of the same shuffle.
+    """
+    others = [c for c in required if c not in keys]
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    groups = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others]
+    )
+    checks = [
+        (
+            f"pk:{table}",
+            F.sum(F.when(any_null, F.col("_n")).otherwise(F.lit(0)))
+            + F.count_if(~any_null & (F.col("_n") > 1)),
+        )
+    ]
+    for c in required:
+        if c in keys:
+            checks.append((f"not_null:{table}.{c}", F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(F.lit(0)))))
+        else:
+            checks.append((f"not_null:{table}.{c}", F.sum(f"_null_{c}")))
+    row = groups.agg(*[F.coalesce(expr, F.lit(0)).cast("long").alias(name) for name, expr in checks])
+    pairs = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(f"`{name}`").alias("violations"))
+                      for name, _ in checks])
+    return row.select(F.explode(pairs).alias("_p")).select("_p.check_name", "_p.violations")
+
+
 def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per check with its violation count; every check has a row."""
-    spark = next(iter(tables.values())).sparkSession
-    parts = []
-    for t, keys in PRIMARY_KEYS.items():
-        parts.append(primary_key_violations(t, tables[t], keys).select(F.lit(f"pk:{t}").alias("check_name")))
+    """One row per check with its violation count; every check has a row.
+
+    The counts equal the row counts of the individual check queries. Each table is
+    grouped once on its key for its key and not-null checks; names and references
+    take one aggregation each over distinct values.
+    """
+    parts = [_table_pass(t, tables[t], keys, required_columns(t)) for t, keys in PRIMARY_KEYS.items()]
     for t, c in UNIQUE_NAMES.items():
-        parts.append(unique_violations(t, tables[t], c).select(F.lit(f"unique:{t}.{c}").alias("check_name")))
-    for t in PRIMARY_KEYS:
-        nn = not_null_violations(t, tables[t], required_columns(t))
-        parts.append(nn.select(F.concat(F.lit(f"not_null:{t}."), "column_name").alias("check_name")))
+        found = unique_violations(t, tables[t], c).agg(F.count(F.lit(1)).alias("violations"))
+        parts.append(found.select(F.lit(f"unique:{t}.{c}").alias("check_name"), "violations"))
     for child, col, parent, pkey in FOREIGN_KEYS:
         fk = foreign_key_violations(child, tables[child], col, tables[parent], pkey)
-        parts.append(fk.select(F.lit(f"fk:{child}.{col}").alias("check_name")))
-    found = _union(parts).groupBy("check_name").agg(F.count(F.lit(1)).alias("violations"))
-    names = (
-        [f"pk:{t}" for t in PRIMARY_KEYS]
-        + [f"unique:{t}.{c}" for t, c in UNIQUE_NAMES.items()]
-        + [f"not_null:{t}.{c}" for t in PRIMARY_KEYS for c in required_columns(t)]
-        + [f"fk:{child}.{col}" for child, col, _, _ in FOREIGN_KEYS]
-    )
-    every = spark.createDataFrame([(n,) for n in names], "check_name string")
-    return every.join(F.broadcast(found), "check_name", "left").select(
-        "check_name",
-        F.coalesce("violations", F.lit(0).cast("long")).alias("violations"),
-        (F.coalesce("violations", F.lit(0)) == 0).alias("passed"),
+        parts.append(fk.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(f"fk:{child}.{col}").alias("check_name"), "violations"))
+    return _union(parts).select(
+        "check_name", F.col("violations").cast("long").alias("violations"), (F.col("violations") == 0).alias("passed")
     )
