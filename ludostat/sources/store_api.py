@@ -3,8 +3,8 @@
 Lookups are side effects, so they are never part of a lazily re-evaluated plan:
 the calls for the selected games run inside ``mapInPandas`` tasks and their raw
 outcomes are written to a calls table at once. Later steps read that table. A
-restart skips games that already have a recorded final call, so completed calls are
-reused, not repeated. The API's pause between calls is shared by all tasks, so each
+restart skips games that already have a recorded call, so recorded calls are reused,
+not repeated; a task retried after a failure repeats its own unrecorded calls. The API's pause between calls is shared by all tasks, so each
 task waits ``pause * tasks`` seconds after a call.
 """
 
