@@ -74,8 +74,20 @@ def _batch_writer(folder: str):
 def start_hourly_peaks(
     spark: SparkSession, landing: str, state_root: str, files_per_batch: int = 1, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Start the window stream and the quarantine stream over the landing folder."""
+    """Start the window, finished-window and quarantine streams over the landing folder.
+
+    ``window_updates`` holds every update of every window (the current contents);
+    ``finished_windows`` receives each window once, in append mode, when the
+    watermark has passed its end; ``quarantine`` gets the samples that do not count.
+    """
     root = state_root.rstrip("/")
+    finished = (
+        hourly_windows(_source(spark, landing, files_per_batch))
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{root}/finished_windows")
+        .option("checkpointLocation", f"{root}/checkpoints/finished")
+    )
     windows = (
         hourly_windows(_source(spark, landing, files_per_batch))
         .writeStream.outputMode("update")
@@ -91,8 +103,9 @@ def start_hourly_peaks(
     )
     if available_now:
         windows = windows.trigger(availableNow=True)
+        finished = finished.trigger(availableNow=True)
         quarantine = quarantine.trigger(availableNow=True)
-    return [windows.start(), quarantine.start()]
+    return [windows.start(), finished.start(), quarantine.start()]
 
 
 def current_windows(spark: SparkSession, state_root: str) -> DataFrame:
@@ -111,6 +124,11 @@ def current_windows(spark: SparkSession, state_root: str) -> DataFrame:
     )
 
 
+def finished_windows(spark: SparkSession, state_root: str) -> DataFrame:
+    """Windows the watermark has closed, each appended once."""
+    return spark.read.parquet(f"{state_root.rstrip('/')}/finished_windows")
+
+
 def run_hourly_peaks(spark: SparkSession, landing: str, state_root: str, files_per_batch: int = 1) -> DataFrame:
     """Process everything in the landing folder now and return the current windows."""
     for q in start_hourly_peaks(spark, landing, state_root, files_per_batch):

@@ -57,6 +57,10 @@ def test_hourly_peaks_survive_a_restart(spark, tmp_path):
     assert set(got) == set(want)
     for k, (mx, n, avg) in want.items():
         assert got[k][0] == mx and got[k][1] == n and abs(got[k][2] - avg) < 1e-9
+    finished = {(r["game_id"], r["window_start"]): (r["max_players"], r["samples"])
+                for r in ccu_hourly.finished_windows(spark, state).collect()}
+    assert finished and all(got[k][:2] == v for k, v in finished.items())
+    assert ccu_hourly.finished_windows(spark, state).count() == len(finished)
     quarantined = spark.read.parquet(f"{state}/quarantine").count()
     assert quarantined == sum(
         1 for r in rows if r[4] is None or r[4] < 0 or r[3] - r[2] > timedelta(days=3)
