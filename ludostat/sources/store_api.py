@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import urllib.error
+import uuid
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -19,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludostat.sources.files import is_committed, list_folders
+
 # The global achievement-percentage endpoint; %d takes the game id.
 ACHIEVEMENT_URL = (
     "https://api.steampowered.com/ISteamUserStats/GetGlobalAchievementPercentagesForApp/v0002/?gameid=%d"
@@ -90,3 +93,41 @@ def games_still_to_call(games: DataFrame, recorded: DataFrame | None) -> DataFra
     if recorded is None:
         return games
     return games.join(recorded.select("game_id").distinct(), "game_id", "left_anti")
+
+
+def lookup_in_batches(
+    ranked: DataFrame,
+    calls_root: str,
+    tasks: int = 4,
+    per_task: int = 25,
+    transport: Transport = http_get,
+    sleep: Callable[[float], None] = time.sleep,
+) -> DataFrame:
+    """Call the API for ``ranked`` games (game_id, rank) in committed batches.
+
+    Each round takes the best-ranked games with no recorded call yet, at most
+    ``tasks * per_task`` of them, calls them and commits the round's calls in its own
+    folder before the next round starts. A stop or a failed task therefore repeats
+    at most one round's unrecorded calls, and a restart with the same folder goes on
+    where the recorded calls end. Returns every recorded call.
+    """
+    spark = ranked.sparkSession
+    round_size = tasks * per_task
+    while True:
+        recorded = _recorded(spark, calls_root)
+        todo = games_still_to_call(ranked.select("game_id", "rank"), recorded)
+        batch = todo.orderBy("rank").limit(round_size).select("game_id")
+        if batch.limit(1).count() == 0:
+            break
+        calls = fetch_calls(batch, tasks=tasks, transport=transport, sleep=sleep)
+        calls.write.mode("errorifexists").parquet(f"{calls_root.rstrip('/')}/round-{uuid.uuid4().hex}")
+    recorded = _recorded(spark, calls_root)
+    return recorded if recorded is not None else spark.createDataFrame([], CALL_SCHEMA)
+
+
+def _recorded(spark, calls_root: str) -> DataFrame | None:
+    root = calls_root.rstrip("/")
+    folders = [f"{root}/{n}" for n in list_folders(spark, root) if is_committed(spark, f"{root}/{n}")]
+    if not folders:
+        return None
+    return spark.read.schema(CALL_SCHEMA).parquet(*folders)

@@ -48,3 +48,24 @@ def test_pause_after_each_call(spark, tmp_path):
     assert len(rows) == 3
     pauses = sorted(float(x) for x in open(f"{tmp_path}/pauses.txt").read().split())
     assert pauses == [1.0, 1.0, 10.0]
+
+
+def test_lookup_rounds_resume_after_a_stop(spark, tmp_path):
+    calls_made = str(tmp_path / "made.txt")
+
+    def transport(url, timeout):
+        with open(calls_made, "a") as fh:
+            fh.write(url.rsplit("=", 1)[1] + "\n")
+        return 200, "{}", None
+
+    def no_sleep(seconds):
+        return None
+
+    ranked = spark.createDataFrame([(100 + r, r) for r in range(1, 13)], "game_id long, rank int")
+    root = str(tmp_path / "calls")
+    first_half = ranked.filter("rank <= 5")
+    store_api.lookup_in_batches(first_half, root, tasks=2, per_task=2, transport=transport, sleep=no_sleep)
+    every = store_api.lookup_in_batches(ranked, root, tasks=2, per_task=2, transport=transport, sleep=no_sleep)
+    assert sorted(r["game_id"] for r in every.collect()) == list(range(101, 113))
+    made = open(calls_made).read().split()
+    assert sorted(made) == [str(g) for g in range(101, 113)]
