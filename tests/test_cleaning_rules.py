@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SHARD_SCHEMA, shard_rows
+from catalog_rows import SHARD_SCHEMA, shard_rows
 from ludostat.functions.dates import parse_release_date
 from ludostat.functions.numbers import round_half_even_exact, text_to_int
 from ludostat.plans import catalog

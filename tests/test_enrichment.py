@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import RESPONSE_SCHEMA, ok
+from catalog_rows import RESPONSE_SCHEMA, ok
 from ludostat.functions.json_values import mean_completion_pct
 from ludostat.plans import enrichment
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import RESPONSE_SCHEMA, SHARD_SCHEMA, golden_catalog_body, golden_responses, shard_rows
+from catalog_rows import RESPONSE_SCHEMA, SHARD_SCHEMA, golden_catalog_body, golden_responses, shard_rows
 from ludostat.plans import catalog, enrichment, star, views
 from ludostat.operators import quality
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import RESPONSE_SCHEMA, SHARD_SCHEMA, golden_catalog_body, golden_responses, shard_rows
+from catalog_rows import RESPONSE_SCHEMA, SHARD_SCHEMA, golden_catalog_body, golden_responses, shard_rows
 from ludostat.plans import refresh
 
 

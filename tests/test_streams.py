@@ -4,7 +4,7 @@ import json
 from collections import defaultdict
 from datetime import datetime, timedelta
 
-from conftest import SHARD_SCHEMA
+from catalog_rows import SHARD_SCHEMA
 from ludostat.streaming import catalog_upsert, ccu_hourly
 
 T0 = datetime(2026, 10, 1)
