@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.plans.views import top_n_per_group
+from ludostat.sources.keyed_json import CATALOG_GAME_IDS_SQL
 
 LATE_AFTER = "3 days"
 
@@ -188,3 +189,13 @@ t AS (SELECT sum(samples) AS n FROM c)
 SELECT game_id, CAST(samples AS BIGINT) AS samples, samples / t.n AS share
 FROM c, t WHERE samples / t.n >= 0.01
 """
+
+ORPHAN_REFERENCES_SQL = """
+WITH games AS ({catalog_game_ids}),
+counted AS (
+  SELECT 'store_responses' AS source, game_id, count(*) AS n FROM store_responses GROUP BY game_id
+  UNION ALL
+  SELECT 'ccu_samples' AS source, game_id, count(*) AS n FROM ccu_samples GROUP BY game_id)
+SELECT source, game_id, CAST(n AS BIGINT) AS rows FROM counted
+WHERE game_id NOT IN (SELECT game_id FROM games)
+""".format(catalog_game_ids=CATALOG_GAME_IDS_SQL)

@@ -105,3 +105,36 @@ def bad_key_records(files: DataFrame) -> DataFrame:
 def catalog_quarantine(files: DataFrame) -> DataFrame:
     """Everything the catalog scan rejects: unreadable files and records with bad keys."""
     return unreadable_files(files).unionByName(bad_key_records(files))
+
+
+# Reference SQL (DuckDB) over the raw catalog_shards table, used to test the scan above.
+_READABLE_SQL = "CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END"
+_PLAIN_KEY_SQL = "(regexp_full_match(record_key, '[0-9]+') AND TRY_CAST(record_key AS BIGINT) IS NOT NULL)"
+
+GAME_KEY_COLUMN_SQL = f"""
+WITH files AS (
+  SELECT shard_id, exported_at, json_keys(body) AS ks FROM catalog_shards WHERE {_READABLE_SQL}),
+pairs AS (
+  SELECT shard_id, exported_at, unnest(ks) AS record_key, generate_subscripts(ks, 1) AS pos FROM files),
+numbered AS (
+  SELECT row_number() OVER (ORDER BY exported_at, shard_id, pos) AS src_pos, record_key FROM pairs)
+SELECT CAST(src_pos AS BIGINT) AS src_pos, record_key,
+       CASE WHEN {_PLAIN_KEY_SQL} THEN TRY_CAST(record_key AS BIGINT) END AS game_id,
+       {_PLAIN_KEY_SQL} AS key_ok
+FROM numbered
+"""
+
+CATALOG_QUARANTINE_SQL = f"""
+SELECT shard_id, file_name, 'bad_json' AS reason, CAST(NULL AS VARCHAR) AS record_key
+FROM catalog_shards WHERE NOT {_READABLE_SQL}
+UNION ALL
+SELECT shard_id, file_name, 'bad_key' AS reason, record_key FROM (
+  SELECT shard_id, file_name, unnest(json_keys(body)) AS record_key FROM catalog_shards WHERE {_READABLE_SQL})
+WHERE NOT {_PLAIN_KEY_SQL}
+"""
+
+CATALOG_GAME_IDS_SQL = f"""
+SELECT DISTINCT TRY_CAST(record_key AS BIGINT) AS game_id FROM (
+  SELECT unnest(json_keys(body)) AS record_key FROM catalog_shards WHERE {_READABLE_SQL})
+WHERE {_PLAIN_KEY_SQL}
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from ludostat import jobs
 from ludostat.plans import ccu, enrichment
+from ludostat.sources import keyed_json
 from oracle import same_rows
 
 CASES = [
@@ -16,10 +17,13 @@ CASES = [
     (jobs.approx_heavy_games, ccu.HEAVY_GAMES_SQL, ["ccu_samples"]),
     (jobs.final_response, enrichment.FINAL_RESPONSE_SQL, ["store_responses"]),
     (jobs.enrichment_outcomes, enrichment.ENRICHMENT_OUTCOMES_SQL, ["store_responses"]),
+    (jobs.game_key_column, keyed_json.GAME_KEY_COLUMN_SQL, ["catalog_shards"]),
+    (jobs.catalog_quarantine, keyed_json.CATALOG_QUARANTINE_SQL, ["catalog_shards"]),
+    (jobs.orphan_references, ccu.ORPHAN_REFERENCES_SQL, ["catalog_shards", "store_responses", "ccu_samples"]),
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, scale, job, sql, tables):
     root = os.path.join(data_dir, scale)
