@@ -138,3 +138,25 @@ SELECT DISTINCT TRY_CAST(record_key AS BIGINT) AS game_id FROM (
   SELECT unnest(json_keys(body)) AS record_key FROM catalog_shards WHERE {_READABLE_SQL})
 WHERE {_PLAIN_KEY_SQL}
 """
+
+SCAN_KEYED_JSON_SQL = f"""
+WITH files AS (
+  SELECT shard_id, exported_at, json_keys(body) AS ks, json_extract(body, '$.*') AS vs
+  FROM catalog_shards WHERE {_READABLE_SQL}),
+pairs AS (
+  SELECT shard_id, exported_at, ks, vs, generate_subscripts(ks, 1) AS pos FROM files)
+SELECT shard_id, exported_at, CAST(pos AS INTEGER) AS pos,
+       CAST(row_number() OVER (ORDER BY exported_at, shard_id, pos) AS BIGINT) AS src_pos,
+       ks[pos] AS record_key, CAST(vs[pos] AS VARCHAR) AS record
+FROM pairs
+"""
+
+LATEST_GAME_VERSIONS_SQL = f"""
+WITH scanned AS ({SCAN_KEYED_JSON_SQL}),
+keyed AS (SELECT *, TRY_CAST(record_key AS BIGINT) AS game_id FROM scanned WHERE {_PLAIN_KEY_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY src_pos DESC) AS rn,
+         count(*) OVER (PARTITION BY game_id) AS n
+  FROM keyed)
+SELECT game_id, src_pos, shard_id, exported_at, CAST(n AS INTEGER) AS versions, record FROM ranked WHERE rn = 1
+"""
