@@ -239,3 +239,80 @@ def duplicate_game_keys(keyed: DataFrame) -> DataFrame:
         "last_shard_id",
         F.coalesce("changed_fields", F.array().cast("array<string>")).alias("changed_fields"),
     )
+
+
+# Reference SQL (DuckDB) over the raw catalog_shards table, used to test the cleaning above.
+def _field_text_sql(field: str) -> str:
+    """A record field as text after sentinel replacement, in DuckDB's JSON functions."""
+    path = f"'$.\"{field}\"'"
+    return (
+        f"CASE WHEN json_type(record, {path}) IS NULL OR json_type(record, {path}) = 'NULL' THEN NULL "
+        f"WHEN json_type(record, {path}) = 'VARCHAR' THEN "
+        f"CASE WHEN json_extract_string(record, {path}) IN ('', '[]', 'null', 'N/A', 'None', 'NaN') THEN NULL "
+        f"ELSE json_extract_string(record, {path}) END "
+        f"ELSE CAST(json_extract(record, {path}) AS VARCHAR) END"
+    )
+
+
+def _double_sql(text: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({text} AS DOUBLE) END"
+    )
+
+
+def _int_sql(text: str) -> str:
+    d = _double_sql(text)
+    return (
+        f"CASE WHEN {d} = floor({d}) AND {d} BETWEEN -2147483648 AND 2147483647 "
+        f"THEN CAST({d} AS INTEGER) END"
+    )
+
+
+def _latest_sql() -> str:
+    from ludostat.sources.keyed_json import LATEST_GAME_VERSIONS_SQL
+
+    return LATEST_GAME_VERSIONS_SQL
+
+
+FILL_UNKNOWN_SQL = f"""
+WITH latest AS ({_latest_sql()})
+SELECT game_id,
+       coalesce({_field_text_sql("name")}, 'Unknown') AS name,
+       coalesce({_field_text_sql("about_the_game")}, 'Unknown') AS about_the_game,
+       {_int_sql(_field_text_sql("required_age"))} AS required_age,
+       {_double_sql(_field_text_sql("price"))} AS price,
+       {_int_sql(_field_text_sql("achievements"))} AS achievements,
+       {_int_sql(_field_text_sql("average_playtime_forever"))} AS average_playtime_forever,
+       {_int_sql(_field_text_sql("discount"))} AS discount,
+       {_int_sql(_field_text_sql("peak_ccu"))} AS peak_ccu
+FROM latest
+"""
+
+ZERO_SCORES_TO_NULL_SQL = f"""
+WITH latest AS ({_latest_sql()}),
+typed AS (
+  SELECT game_id, {_int_sql(_field_text_sql("metacritic_score"))} AS m,
+         {_int_sql(_field_text_sql("user_score"))} AS u FROM latest)
+SELECT game_id, nullif(m, 0) AS metacritic_score, nullif(u, 0) AS user_score FROM typed
+"""
+
+_MONTHS_SQL = "['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec']"
+
+PARSE_RELEASE_DATE_SQL = f"""
+WITH latest AS ({_latest_sql()}),
+texts AS (SELECT game_id, {_field_text_sql("release_date")} AS t FROM latest),
+parsed AS (
+  SELECT game_id,
+    CASE
+      WHEN regexp_full_match(t, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{{1,2}}, [0-9]{{4}}') THEN
+        TRY_CAST(regexp_extract(t, ', ([0-9]{{4}})$', 1) || '-' ||
+                 lpad(CAST(list_position({_MONTHS_SQL}, substr(t, 1, 3)) AS VARCHAR), 2, '0') || '-' ||
+                 lpad(regexp_extract(t, ' ([0-9]{{1,2}}),', 1), 2, '0') AS DATE)
+      WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(t AS DATE)
+    END AS d
+  FROM texts)
+SELECT game_id, d AS release_date, CAST(year(d) AS INTEGER) AS release_year,
+       CAST(month(d) AS INTEGER) AS release_month, CAST(day(d) AS INTEGER) AS release_day
+FROM parsed
+"""

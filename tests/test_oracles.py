@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ludostat import jobs
-from ludostat.plans import ccu, enrichment
+from ludostat.plans import catalog, ccu, enrichment
 from ludostat.sources import keyed_json
 from oracle import same_rows
 
@@ -20,6 +20,9 @@ CASES = [
     (jobs.scan_keyed_json, keyed_json.SCAN_KEYED_JSON_SQL, ["catalog_shards"]),
     (jobs.latest_game_versions, keyed_json.LATEST_GAME_VERSIONS_SQL, ["catalog_shards"]),
     (jobs.game_key_column, keyed_json.GAME_KEY_COLUMN_SQL, ["catalog_shards"]),
+    (jobs.fill_unknown, catalog.FILL_UNKNOWN_SQL, ["catalog_shards"]),
+    (jobs.zero_scores_to_null, catalog.ZERO_SCORES_TO_NULL_SQL, ["catalog_shards"]),
+    (jobs.parse_release_date, catalog.PARSE_RELEASE_DATE_SQL, ["catalog_shards"]),
     (jobs.catalog_quarantine, keyed_json.CATALOG_QUARANTINE_SQL, ["catalog_shards"]),
     (jobs.orphan_references, ccu.ORPHAN_REFERENCES_SQL, ["catalog_shards", "store_responses", "ccu_samples"]),
 ]
