@@ -105,3 +105,65 @@ g AS (SELECT coalesce(CAST(status AS VARCHAR), 'transport_error') AS outcome, co
 SELECT c.outcome, CAST(c.calls AS BIGINT) AS calls, CAST(coalesce(g.games, 0) AS BIGINT) AS games
 FROM c LEFT JOIN g USING (outcome)
 """
+
+_PERCENT_SQL = """
+CASE
+  WHEN json_type(e, '$.percent') IS NULL OR json_type(e, '$.percent') = 'NULL' THEN 0.0
+  WHEN json_type(e, '$.percent') = 'BOOLEAN' THEN
+    CASE WHEN json_extract_string(e, '$.percent') = 'true' THEN 1.0 ELSE 0.0 END
+  WHEN json_type(e, '$.percent') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(e, '$.percent') AS DOUBLE)
+  WHEN json_type(e, '$.percent') = 'VARCHAR' THEN
+    CASE
+      WHEN regexp_full_match(json_extract_string(e, '$.percent'), '\\s*[+-]?[nN][aA][nN]\\s*') THEN CAST('nan' AS DOUBLE)
+      WHEN regexp_full_match(json_extract_string(e, '$.percent'),
+                             '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+        THEN CAST(trim(json_extract_string(e, '$.percent')) AS DOUBLE)
+      ELSE 0.0
+    END
+  ELSE 0.0
+END
+"""
+
+MEAN_COMPLETION_SQL = f"""
+WITH fin AS ({FINAL_RESPONSE_SQL}),
+kept AS (SELECT game_id, status, body FROM fin WHERE status IS NULL OR status <> 429),
+shaped AS (
+  SELECT game_id,
+    CASE WHEN status = 200 AND json_valid(body)
+              AND json_type(body, '$.achievementpercentages') = 'OBJECT'
+              AND json_type(body, '$.achievementpercentages.achievements') = 'ARRAY'
+         THEN json_extract(body, '$.achievementpercentages.achievements[*]') END AS items
+  FROM kept),
+scored AS (
+  SELECT game_id, items,
+    CASE WHEN items IS NOT NULL AND len(items) > 0
+              AND list_bool_and(list_transform(items, lambda e: json_type(e) = 'OBJECT'))
+         THEN list_reduce(list_transform(items, lambda e: {_PERCENT_SQL.strip()}), lambda a, b: a + b) / len(items)
+    END AS mean
+  FROM shaped)
+SELECT game_id,
+  CASE WHEN mean IS NULL THEN 0.0
+       WHEN isnan(mean) THEN NULL
+       ELSE CAST(printf('%.2f', mean) AS DOUBLE) END AS avg_ach_pct
+FROM scored
+"""
+
+
+def _catalog_fields_sql() -> str:
+    from ludostat.plans.catalog import FILL_UNKNOWN_SQL
+
+    return FILL_UNKNOWN_SQL
+
+
+TOP_K_GAMES_SQL = f"""
+WITH games AS (SELECT game_id, peak_ccu FROM ({_catalog_fields_sql()})),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY peak_ccu DESC NULLS LAST, game_id) AS INTEGER) AS rank, game_id, peak_ccu
+  FROM games)
+SELECT rank, game_id, peak_ccu FROM ranked WHERE rank <= {DEFAULT_K}
+"""
+
+FACT_ACHIEVEMENTS_SQL = f"""
+WITH top AS ({TOP_K_GAMES_SQL}), mc AS ({MEAN_COMPLETION_SQL})
+SELECT mc.game_id, mc.avg_ach_pct FROM mc JOIN top USING (game_id)
+"""

@@ -17,6 +17,9 @@ CASES = [
     (jobs.approx_heavy_games, ccu.HEAVY_GAMES_SQL, ["ccu_samples"]),
     (jobs.final_response, enrichment.FINAL_RESPONSE_SQL, ["store_responses"]),
     (jobs.enrichment_outcomes, enrichment.ENRICHMENT_OUTCOMES_SQL, ["store_responses"]),
+    (jobs.mean_completion, enrichment.MEAN_COMPLETION_SQL, ["store_responses"]),
+    (jobs.top_k_games, enrichment.TOP_K_GAMES_SQL, ["catalog_shards"]),
+    (jobs.fact_achievements, enrichment.FACT_ACHIEVEMENTS_SQL, ["catalog_shards", "store_responses"]),
     (jobs.scan_keyed_json, keyed_json.SCAN_KEYED_JSON_SQL, ["catalog_shards"]),
     (jobs.latest_game_versions, keyed_json.LATEST_GAME_VERSIONS_SQL, ["catalog_shards"]),
     (jobs.game_key_column, keyed_json.GAME_KEY_COLUMN_SQL, ["catalog_shards"]),
