@@ -316,3 +316,49 @@ SELECT game_id, d AS release_date, CAST(year(d) AS INTEGER) AS release_year,
        CAST(month(d) AS INTEGER) AS release_month, CAST(day(d) AS INTEGER) AS release_day
 FROM parsed
 """
+
+
+def _list_sql(field: str) -> str:
+    """A cleaned list field in DuckDB: junk elements dropped, empty or missing gives Unknown."""
+    path = f"'$.\"{field}\"'"
+    element = (
+        "CASE WHEN json_type(e) = 'VARCHAR' THEN json_extract_string(e, '$') "
+        "WHEN json_type(e) = 'NULL' THEN NULL ELSE CAST(e AS VARCHAR) END"
+    )
+    space = "[\\s\\pZ\\x{0B}\\x{85}\\x{1C}-\\x{1F}]"
+    junk = (
+        f"lower(regexp_replace(x, '^{space}+|{space}+$', '', 'g')) IN ('', '[]', 'null', 'n/a', 'none', 'na', 'nan')"
+    )
+    kept = (
+        f"list_filter(list_transform(json_extract(record, '$.\"{field}\"[*]'), lambda e: {element}), "
+        f"lambda x: x IS NOT NULL AND NOT ({junk}))"
+    )
+    return (
+        f"CASE WHEN json_type(record, {path}) = 'ARRAY' THEN "
+        f"CASE WHEN len({kept}) > 0 THEN {kept} ELSE ['Unknown'] END "
+        f"WHEN {_field_text_sql(field)} IS NULL THEN ['Unknown'] "
+        f"ELSE [{_field_text_sql(field)}] END"
+    )
+
+
+CLEAN_LIST_FIELDS_SQL = f"""
+WITH latest AS ({_latest_sql()})
+SELECT game_id, {_list_sql("developers")} AS developers, {_list_sql("publishers")} AS publishers,
+       {_list_sql("genres")} AS genres
+FROM latest
+"""
+
+FIRST_DEVELOPER_PUBLISHER_SQL = f"""
+SELECT game_id, developers[1] AS developer_name, publishers[1] AS publisher_name
+FROM ({CLEAN_LIST_FIELDS_SQL})
+"""
+
+# The cleaned columns the star schema reads, joined from the pieces above.
+CLEAN_CORE_SQL = f"""
+SELECT l.game_id, l.src_pos, f.price, f.achievements, f.peak_ccu, f.average_playtime_forever, f.discount,
+       d.release_date, c.developers[1] AS developer_name, c.publishers[1] AS publisher_name, c.genres
+FROM ({_latest_sql()}) l
+JOIN ({FILL_UNKNOWN_SQL}) f USING (game_id)
+JOIN ({PARSE_RELEASE_DATE_SQL}) d USING (game_id)
+JOIN ({CLEAN_LIST_FIELDS_SQL}) c USING (game_id)
+"""

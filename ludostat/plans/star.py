@@ -140,3 +140,47 @@ def extend_first_seen_dimension(
         .select((F.col("_m") + F.col("_n")).cast("int").alias(id_col), name_col)
     )
     return stored.select(F.col(id_col).cast("int").alias(id_col), name_col).unionByName(added)
+
+
+# Reference SQL (DuckDB) over the raw catalog_shards table, used to test the star schema.
+def _clean_core_sql() -> str:
+    from ludostat.plans.catalog import CLEAN_CORE_SQL
+
+    return CLEAN_CORE_SQL
+
+
+DIM_DEVELOPERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY min(src_pos)) AS INTEGER) AS developer_id, developer_name
+FROM ({_clean_core_sql()}) GROUP BY developer_name
+"""
+
+DIM_PUBLISHERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY min(src_pos)) AS INTEGER) AS publisher_id, publisher_name
+FROM ({_clean_core_sql()}) GROUP BY publisher_name
+"""
+
+DIM_DATE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY min(src_pos)) AS INTEGER) AS date_id, release_date,
+       CAST(year(release_date) AS INTEGER) AS release_year, CAST(month(release_date) AS INTEGER) AS release_month,
+       CAST(day(release_date) AS INTEGER) AS release_day
+FROM ({_clean_core_sql()}) WHERE release_date IS NOT NULL GROUP BY release_date
+"""
+
+DIM_GENRES_SQL = f"""
+WITH names AS (SELECT DISTINCT unnest(genres) AS genre_name FROM ({_clean_core_sql()}))
+SELECT CAST(row_number() OVER (ORDER BY genre_name) AS INTEGER) AS genre_id, genre_name FROM names
+"""
+
+BRIDGE_GAME_GENRES_SQL = f"""
+WITH pairs AS (SELECT DISTINCT game_id, unnest(genres) AS genre_name FROM ({_clean_core_sql()}))
+SELECT p.game_id, g.genre_id FROM pairs p JOIN ({DIM_GENRES_SQL}) g USING (genre_name)
+"""
+
+FACT_GAME_STATISTICS_SQL = f"""
+SELECT c.game_id, dv.developer_id, pb.publisher_id, dt.date_id, c.price, c.achievements, c.peak_ccu,
+       c.average_playtime_forever, c.discount * 0.01::DOUBLE AS discount
+FROM ({_clean_core_sql()}) c
+LEFT JOIN ({DIM_DEVELOPERS_SQL}) dv USING (developer_name)
+LEFT JOIN ({DIM_PUBLISHERS_SQL}) pb USING (publisher_name)
+LEFT JOIN ({DIM_DATE_SQL}) dt USING (release_date)
+"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ludostat import jobs
-from ludostat.plans import catalog, ccu, enrichment
+from ludostat.plans import catalog, ccu, enrichment, star
 from ludostat.sources import keyed_json
 from oracle import same_rows
 
@@ -26,6 +26,14 @@ CASES = [
     (jobs.fill_unknown, catalog.FILL_UNKNOWN_SQL, ["catalog_shards"]),
     (jobs.zero_scores_to_null, catalog.ZERO_SCORES_TO_NULL_SQL, ["catalog_shards"]),
     (jobs.parse_release_date, catalog.PARSE_RELEASE_DATE_SQL, ["catalog_shards"]),
+    (jobs.clean_list_fields, catalog.CLEAN_LIST_FIELDS_SQL, ["catalog_shards"]),
+    (jobs.first_developer_publisher, catalog.FIRST_DEVELOPER_PUBLISHER_SQL, ["catalog_shards"]),
+    (jobs.dim_developers, star.DIM_DEVELOPERS_SQL, ["catalog_shards"]),
+    (jobs.dim_publishers, star.DIM_PUBLISHERS_SQL, ["catalog_shards"]),
+    (jobs.dim_date, star.DIM_DATE_SQL, ["catalog_shards"]),
+    (jobs.dim_genres, star.DIM_GENRES_SQL, ["catalog_shards"]),
+    (jobs.bridge_game_genres, star.BRIDGE_GAME_GENRES_SQL, ["catalog_shards"]),
+    (jobs.fact_game_statistics, star.FACT_GAME_STATISTICS_SQL, ["catalog_shards"]),
     (jobs.catalog_quarantine, keyed_json.CATALOG_QUARANTINE_SQL, ["catalog_shards"]),
     (jobs.orphan_references, ccu.ORPHAN_REFERENCES_SQL, ["catalog_shards", "store_responses", "ccu_samples"]),
 ]
