@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludostat.plans.views import from_raw_tables
+
 
 def _pairs(fact: DataFrame) -> DataFrame:
     return fact.select(F.col("price").alias("x"), F.col("peak_ccu").cast("double").alias("y")).filter(
@@ -75,3 +77,40 @@ def price_band_players(fact: DataFrame) -> DataFrame:
             "share_zero_peak"
         ),
     )
+
+
+# Reference SQL (DuckDB) over a fact_game_statistics table, used to test the plans above.
+PRICE_VS_PLAYERS_SQL = """
+WITH p AS (SELECT price AS x, CAST(peak_ccu AS DOUBLE) AS y FROM fact_game_statistics
+           WHERE price IS NOT NULL AND peak_ccu IS NOT NULL),
+m AS (SELECT count(*) AS n, covar_samp(x, y) AS c, stddev_samp(x) AS sx, stddev_samp(y) AS sy FROM p)
+SELECT CAST(n AS BIGINT) AS n, CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN c / (sx * sy) END AS corr FROM m
+"""
+
+PLAYERS_PRICE_FIT_SQL = """
+WITH p AS (SELECT price AS x, CAST(peak_ccu AS DOUBLE) AS y FROM fact_game_statistics
+           WHERE price IS NOT NULL AND peak_ccu IS NOT NULL),
+m AS (SELECT count(*) AS n, avg(x) AS mx, avg(y) AS my, covar_pop(x, y) AS cxy, var_pop(x) AS vx, var_pop(y) AS vy
+      FROM p)
+SELECT CAST(n AS BIGINT) AS n,
+       CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN n >= 2 AND vx > 0 THEN my - cxy / vx * mx END AS intercept,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM m
+"""
+
+PRICE_BAND_PLAYERS_SQL = """
+WITH b AS (
+  SELECT CASE WHEN price IS NULL THEN 'unknown' WHEN price = 0 THEN 'free' WHEN price < 5 THEN 'under_5'
+              WHEN price < 10 THEN '5_to_10' WHEN price < 20 THEN '10_to_20' WHEN price < 40 THEN '20_to_40'
+              ELSE '40_plus' END AS band, peak_ccu
+  FROM fact_game_statistics)
+SELECT band, count(*) AS games, avg(peak_ccu) AS avg_peak_ccu, CAST(sum(peak_ccu) AS BIGINT) AS total_peak_ccu,
+       CASE WHEN count(peak_ccu) > 0
+            THEN CAST(count(*) FILTER (WHERE peak_ccu = 0) AS DOUBLE) / count(peak_ccu) END AS share_zero_peak
+FROM b GROUP BY band
+"""
+
+PRICE_VS_PLAYERS_FROM_RAW_SQL = from_raw_tables(PRICE_VS_PLAYERS_SQL)
+PLAYERS_PRICE_FIT_FROM_RAW_SQL = from_raw_tables(PLAYERS_PRICE_FIT_SQL)
+PRICE_BAND_PLAYERS_FROM_RAW_SQL = from_raw_tables(PRICE_BAND_PLAYERS_SQL)

@@ -247,3 +247,35 @@ WITH ranked AS (
   FROM ({GAME_GENRE_NAMES_SQL}) gg JOIN dim_games g USING (game_id) JOIN fact_game_statistics f USING (game_id))
 SELECT genre_name, CAST(rank AS INTEGER) AS rank, game_id, game_name, peak_ccu FROM ranked WHERE rank <= 10
 """
+
+
+def _warehouse_from_raw_sql() -> str:
+    """CTEs that define the eight warehouse tables from the raw tables, for the SQL above."""
+    from ludostat.plans import catalog, enrichment, star
+
+    return f"""
+WITH dim_games AS (SELECT game_id, name, required_age, about_the_game FROM ({catalog.FILL_UNKNOWN_SQL})),
+dim_developers AS ({star.DIM_DEVELOPERS_SQL}),
+dim_publishers AS ({star.DIM_PUBLISHERS_SQL}),
+dim_date AS ({star.DIM_DATE_SQL}),
+dim_genres AS ({star.DIM_GENRES_SQL}),
+bridge_game_genres AS ({star.BRIDGE_GAME_GENRES_SQL}),
+fact_game_statistics AS ({star.FACT_GAME_STATISTICS_SQL}),
+fact_achievements AS ({enrichment.FACT_ACHIEVEMENTS_SQL})"""
+
+
+def from_raw_tables(view_sql: str) -> str:
+    """A view's SQL run over warehouse tables derived in SQL from the raw tables."""
+    return f"{_warehouse_from_raw_sql()},\nresult AS ({view_sql})\nSELECT * FROM result"
+
+
+DIM_GAMES_SQL = from_raw_tables("SELECT * FROM dim_games")
+DASHBOARD_VIEW_FROM_RAW_SQL = from_raw_tables(DASHBOARD_VIEW_SQL)
+GENRE_VIEW_FROM_RAW_SQL = from_raw_tables(GENRE_VIEW_SQL)
+POPULARITY_VIEW_FROM_RAW_SQL = from_raw_tables(POPULARITY_VIEW_SQL)
+ACHIEVEMENTS_VIEW_FROM_RAW_SQL = from_raw_tables(ACHIEVEMENTS_VIEW_SQL)
+DEVELOPER_VIEW_FROM_RAW_SQL = from_raw_tables(DEVELOPER_VIEW_SQL)
+PUBLISHER_VIEW_FROM_RAW_SQL = from_raw_tables(PUBLISHER_VIEW_SQL)
+RELEASE_YEAR_VIEW_FROM_RAW_SQL = from_raw_tables(RELEASE_YEAR_VIEW_SQL)
+GENRE_YEAR_TREND_FROM_RAW_SQL = from_raw_tables(GENRE_YEAR_TREND_SQL)
+TOP_GAMES_PER_GENRE_FROM_RAW_SQL = from_raw_tables(TOP_GAMES_PER_GENRE_SQL)

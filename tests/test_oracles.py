@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ludostat import jobs
-from ludostat.plans import catalog, ccu, enrichment, star
+from ludostat.plans import analysis, catalog, ccu, enrichment, star, views
 from ludostat.sources import keyed_json
 from oracle import same_rows
 
@@ -34,6 +34,19 @@ CASES = [
     (jobs.dim_genres, star.DIM_GENRES_SQL, ["catalog_shards"]),
     (jobs.bridge_game_genres, star.BRIDGE_GAME_GENRES_SQL, ["catalog_shards"]),
     (jobs.fact_game_statistics, star.FACT_GAME_STATISTICS_SQL, ["catalog_shards"]),
+    (jobs.dim_games, views.DIM_GAMES_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.genre_view, views.GENRE_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.dashboard_view, views.DASHBOARD_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.popularity_view, views.POPULARITY_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.achievements_view, views.ACHIEVEMENTS_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.developer_view, views.DEVELOPER_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.publisher_view, views.PUBLISHER_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.release_year_view, views.RELEASE_YEAR_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.genre_year_trend, views.GENRE_YEAR_TREND_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.top_games_per_genre, views.TOP_GAMES_PER_GENRE_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.price_vs_players, analysis.PRICE_VS_PLAYERS_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.players_price_fit, analysis.PLAYERS_PRICE_FIT_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.price_band_players, analysis.PRICE_BAND_PLAYERS_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
     (jobs.catalog_quarantine, keyed_json.CATALOG_QUARANTINE_SQL, ["catalog_shards"]),
     (jobs.orphan_references, ccu.ORPHAN_REFERENCES_SQL, ["catalog_shards", "store_responses", "ccu_samples"]),
 ]
