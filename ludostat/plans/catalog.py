@@ -362,3 +362,45 @@ JOIN ({FILL_UNKNOWN_SQL}) f USING (game_id)
 JOIN ({PARSE_RELEASE_DATE_SQL}) d USING (game_id)
 JOIN ({CLEAN_LIST_FIELDS_SQL}) c USING (game_id)
 """
+
+CLEAN_CATALOG_SQL = f"""
+SELECT l.game_id, l.src_pos, f.name, d.release_date, f.required_age, f.price, f.about_the_game,
+       c.developers, c.publishers, c.genres, c.developers[1] AS developer_name, c.publishers[1] AS publisher_name,
+       f.achievements, f.average_playtime_forever, f.discount, f.peak_ccu, z.metacritic_score, z.user_score
+FROM ({_latest_sql()}) l
+JOIN ({FILL_UNKNOWN_SQL}) f USING (game_id)
+JOIN ({PARSE_RELEASE_DATE_SQL}) d USING (game_id)
+JOIN ({CLEAN_LIST_FIELDS_SQL}) c USING (game_id)
+JOIN ({ZERO_SCORES_TO_NULL_SQL}) z USING (game_id)
+"""
+
+HEAD_ROWS_SQL = f"""
+SELECT src_pos, game_id, coalesce({_field_text_sql("name")}, 'Unknown') AS name
+FROM ({_latest_sql()}) ORDER BY src_pos LIMIT 5
+"""
+
+
+def _missing_sql(field: str) -> str:
+    path = f"'$.\"{field}\"'"
+    return (
+        f"(json_type(record, {path}) IS NULL OR json_type(record, {path}) = 'NULL' OR "
+        f"(json_type(record, {path}) = 'VARCHAR' AND json_extract_string(record, {path}) "
+        f"IN ('', '[]', 'null', 'N/A', 'None', 'NaN')))"
+    )
+
+
+NULL_COUNTS_SQL = f"""
+WITH latest AS ({_latest_sql()})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS column_name, CAST(count(*) FILTER (WHERE {_missing_sql(f)}) AS BIGINT) AS null_count FROM latest"
+    for f in SCALAR_FIELDS + LIST_FIELDS
+)
+
+NULL_FRACTIONS_SQL = f"""
+WITH latest AS ({_latest_sql()})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS column_name, "
+    f"CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE {_missing_sql(f)}) AS DOUBLE) / count(*) END "
+    f"AS null_fraction FROM latest"
+    for f in SCALAR_FIELDS + LIST_FIELDS
+)

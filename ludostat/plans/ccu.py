@@ -199,3 +199,20 @@ counted AS (
 SELECT source, game_id, CAST(n AS BIGINT) AS rows FROM counted
 WHERE game_id NOT IN (SELECT game_id FROM games)
 """.format(catalog_game_ids=CATALOG_GAME_IDS_SQL)
+
+
+def _fact_sql() -> str:
+    from ludostat.plans.star import FACT_GAME_STATISTICS_SQL
+
+    return FACT_GAME_STATISTICS_SQL
+
+
+PEAK_CCU_MERGE_SQL = f"""
+WITH fact AS ({_fact_sql()}),
+v AS ({_VALID_SAMPLES_SQL}),
+observed AS (SELECT game_id, max(players) AS observed_peak FROM v GROUP BY game_id)
+SELECT f.game_id, f.peak_ccu AS catalog_peak_ccu, o.observed_peak,
+       CASE WHEN f.peak_ccu IS NULL THEN o.observed_peak WHEN o.observed_peak IS NULL THEN f.peak_ccu
+            ELSE greatest(f.peak_ccu, o.observed_peak) END AS peak_ccu
+FROM fact f LEFT JOIN observed o USING (game_id)
+"""

@@ -35,6 +35,11 @@ CASES = [
     (jobs.bridge_game_genres, star.BRIDGE_GAME_GENRES_SQL, ["catalog_shards"]),
     (jobs.fact_game_statistics, star.FACT_GAME_STATISTICS_SQL, ["catalog_shards"]),
     (jobs.dim_games, views.DIM_GAMES_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.clean_catalog, catalog.CLEAN_CATALOG_SQL, ["catalog_shards"]),
+    (jobs.head_rows, catalog.HEAD_ROWS_SQL, ["catalog_shards"]),
+    (jobs.null_counts, catalog.NULL_COUNTS_SQL, ["catalog_shards"]),
+    (jobs.null_fractions, catalog.NULL_FRACTIONS_SQL, ["catalog_shards"]),
+    (jobs.peak_ccu_merge, ccu.PEAK_CCU_MERGE_SQL, ["catalog_shards", "ccu_samples"]),
     (jobs.genre_view, views.GENRE_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
     (jobs.dashboard_view, views.DASHBOARD_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
     (jobs.popularity_view, views.POPULARITY_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
