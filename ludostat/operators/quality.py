@@ -159,3 +159,67 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts).select(
         "check_name", F.col("violations").cast("long").alias("violations"), (F.col("violations") == 0).alias("passed")
     )
+
+
+# Reference SQL (DuckDB) for the checks, generated from the declared keys and references
+# and run over the warehouse tables as derived from the raw tables.
+def _pk_sql(table: str, keys: list[str]) -> str:
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    key_text = " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in keys)
+    return (
+        f"SELECT '{table}' AS table_name, 'null' AS kind, CAST(NULL AS VARCHAR) AS key_text, CAST(1 AS BIGINT) AS rows "
+        f"FROM {table} WHERE {any_null}\nUNION ALL\n"
+        f"SELECT '{table}', 'duplicate', {key_text}, CAST(count(*) AS BIGINT) FROM {table} "
+        f"WHERE NOT ({any_null}) GROUP BY {', '.join(keys)} HAVING count(*) > 1"
+    )
+
+
+def _unique_sql(table: str, column: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, {column} AS name, CAST(count(*) AS BIGINT) AS rows FROM {table} "
+        f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1"
+    )
+
+
+def _not_null_sql(table: str, column: str) -> str:
+    return (
+        f"SELECT * FROM (SELECT '{table}' AS table_name, '{column}' AS column_name, "
+        f"CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS null_rows FROM {table}) WHERE null_rows > 0"
+    )
+
+
+def _fk_sql(child: str, column: str, parent: str, key: str) -> str:
+    return (
+        f"SELECT '{child}' AS table_name, '{column}' AS column_name, CAST({column} AS BIGINT) AS value, "
+        f"CAST(count(*) AS BIGINT) AS rows FROM {child} WHERE {column} IS NOT NULL "
+        f"AND {column} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL) GROUP BY {column}"
+    )
+
+
+def _checks():
+    checks = [(f"pk:{t}", _pk_sql(t, k)) for t, k in PRIMARY_KEYS.items()]
+    checks += [(f"unique:{t}.{c}", _unique_sql(t, c)) for t, c in UNIQUE_NAMES.items()]
+    checks += [(f"not_null:{t}.{c}", _not_null_sql(t, c)) for t in PRIMARY_KEYS for c in required_columns(t)]
+    checks += [(f"fk:{c}.{col}", _fk_sql(c, col, p, k)) for c, col, p, k in FOREIGN_KEYS]
+    return checks
+
+
+def _from_raw(sql: str) -> str:
+    from ludostat.plans.views import from_raw_tables
+
+    return from_raw_tables(sql)
+
+
+CHECK_PRIMARY_KEY_SQL = _from_raw("\nUNION ALL\n".join(_pk_sql(t, k) for t, k in PRIMARY_KEYS.items()))
+CHECK_UNIQUE_NAMES_SQL = _from_raw("\nUNION ALL\n".join(_unique_sql(t, c) for t, c in UNIQUE_NAMES.items()))
+CHECK_NOT_NULL_SQL = _from_raw(
+    "\nUNION ALL\n".join(_not_null_sql(t, c) for t in PRIMARY_KEYS for c in required_columns(t))
+)
+CHECK_FOREIGN_KEY_SQL = _from_raw("\nUNION ALL\n".join(_fk_sql(c, col, p, k) for c, col, p, k in FOREIGN_KEYS))
+WAREHOUSE_INTEGRITY_REPORT_SQL = _from_raw(
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS violations, count(*) = 0 AS passed "
+        f"FROM ({sql})"
+        for name, sql in _checks()
+    )
+)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ludostat import jobs
+from ludostat.operators import quality
 from ludostat.plans import analysis, catalog, ccu, enrichment, star, views
 from ludostat.sources import keyed_json
 from oracle import same_rows
@@ -40,6 +41,11 @@ CASES = [
     (jobs.null_counts, catalog.NULL_COUNTS_SQL, ["catalog_shards"]),
     (jobs.null_fractions, catalog.NULL_FRACTIONS_SQL, ["catalog_shards"]),
     (jobs.peak_ccu_merge, ccu.PEAK_CCU_MERGE_SQL, ["catalog_shards", "ccu_samples"]),
+    (jobs.check_primary_key, quality.CHECK_PRIMARY_KEY_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.check_unique_names, quality.CHECK_UNIQUE_NAMES_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.check_foreign_key, quality.CHECK_FOREIGN_KEY_SQL, ["catalog_shards", "store_responses"]),
+    (jobs.warehouse_integrity_report, quality.WAREHOUSE_INTEGRITY_REPORT_SQL, ["catalog_shards", "store_responses"]),
     (jobs.genre_view, views.GENRE_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
     (jobs.dashboard_view, views.DASHBOARD_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
     (jobs.popularity_view, views.POPULARITY_VIEW_FROM_RAW_SQL, ["catalog_shards", "store_responses"]),
