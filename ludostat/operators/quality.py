@@ -196,7 +196,7 @@ def _fk_sql(child: str, column: str, parent: str, key: str) -> str:
     )
 
 
-def _checks():
+def _check_queries():
     checks = [(f"pk:{t}", _pk_sql(t, k)) for t, k in PRIMARY_KEYS.items()]
     checks += [(f"unique:{t}.{c}", _unique_sql(t, c)) for t, c in UNIQUE_NAMES.items()]
     checks += [(f"not_null:{t}.{c}", _not_null_sql(t, c)) for t in PRIMARY_KEYS for c in required_columns(t)]
@@ -220,6 +220,6 @@ WAREHOUSE_INTEGRITY_REPORT_SQL = _from_raw(
     "\nUNION ALL\n".join(
         f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS violations, count(*) = 0 AS passed "
         f"FROM ({sql})"
-        for name, sql in _checks()
+        for name, sql in _check_queries()
     )
 )
