@@ -187,8 +187,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     candidates = stored(forest_candidates(classes), "candidates")
     groups = components(candidates)
+    # Candidates grow with the corpus, so they are never broadcast, however few there are.
     texts = stored(
-        docs.withColumnRenamed("doc_id", "node").join(groups, "node").select("node", "component", "text"), "texts"
+        docs.withColumnRenamed("doc_id", "node").join(groups.hint("merge"), "node").select("node", "component", "text"), "texts"
     )
     first = stored(
         confirmed(texts.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")), texts),
