@@ -38,17 +38,91 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class TrieEncoder:
-    """Encodes and decodes with a lower-casing byte-level BPE vocabulary with word ends."""
+class WordEncoder:
+    """Encodes texts word by word with a lower-casing byte-level BPE vocabulary with word ends.
+
+    Subclasses say how distinct words are encoded.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        vocab = spec["model"]["vocab"]
-        self.names = {i: name for name, i in vocab.items()}
+        self.names = {i: name for name, i in spec["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names |= {i: name for name, i in self.special.items()}
         self._split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self._known: dict[bytes, bytes] = {}
+        self._prepare(spec["model"])
+
+    def _learn(self, chunks: set[bytes]) -> None:
+        """Add the encodings of unseen stretches between white space, words first."""
+        known, parts, words = self._known, {}, set()
+        for chunk in chunks:
+            text = chunk.decode("utf-8")
+            if text.isalpha():
+                words.add(chunk.decode("latin-1"))
+                continue
+            parts[chunk] = own = [w.encode("utf-8") for w in _WORD.findall(text)]
+            words.update(w.decode("latin-1") for w in own if w not in known)
+        for word, ids in self.encode_words(words).items():
+            known[word.encode("latin-1")] = ids
+        for chunk, own in parts.items():
+            known[chunk] = b"".join([known[w] for w in own])
+
+    def encode_batch(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
+        split: list[list[bytes]] = []
+        for text in texts:
+            pieces = [text or ""]
+            if self._split and text and "<|" in text:
+                pieces = self._split.split(text)
+            chunks: list[bytes] = []
+            for piece in pieces:
+                if piece in self.special:
+                    # Special tokens stand apart from white space: a key no text can have.
+                    chunks.append(b" " + piece.encode())
+                    continue
+                if not piece.isascii():
+                    piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
+                chunks += piece.lower().encode("utf-8").split()
+            split.append(chunks)
+        if len(self._known) > KNOWN_WORDS:
+            self._known.clear()
+        known = self._known
+        for name, i in self.special.items():
+            known[b" " + name.encode()] = array("I", [i]).tobytes()
+        unseen = set().union(*split).difference(known)
+        if unseen:
+            self._learn(unseen)
+        return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
+
+    def decode(self, ids: bytes) -> str:
+        """The tokens' own spelling, word ends included, with a space between tokens."""
+        return " ".join(map(self.names.__getitem__, array("I", ids)))
+
+
+class LibraryEncoder(WordEncoder):
+    """Leaves the words to the tokenizers library: the quicker way when most words are new."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__(path)
+        self._model = Tokenizer.from_file(path).model
+
+    def _prepare(self, model: dict) -> None:
+        self._spelling = {byte: char for char, byte in _byte_characters().items()}
+
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        tokenize, spelling = self._model.tokenize, self._spelling
+        return {w: array("I", [t.id for t in tokenize(w.translate(spelling))]).tobytes() for w in words}
+
+
+class TrieEncoder(WordEncoder):
+    """Encodes a batch's distinct words by one walk of their trie."""
+
+    def _prepare(self, model: dict) -> None:
+        vocab = model["vocab"]
         # Each token's bytes (as Latin-1 text), and whether it closes a word.
         self._bytes: dict[int, str] = {}
         self._closes: dict[int, bool] = {}
@@ -59,7 +133,7 @@ class TrieEncoder:
                     self._bytes[i], self._closes[i] = chr(byte), bool(end)
         self._rank: dict[tuple[int, int], int] = {}
         self._halves: dict[int, tuple[int, int, int]] = {}
-        for rank, merge in enumerate(spec["model"]["merges"]):
+        for rank, merge in enumerate(model["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
             a, b, whole = vocab[left], vocab[right], vocab[left + right]
             self._rank[a, b] = rank
@@ -70,7 +144,6 @@ class TrieEncoder:
         self._left_edge = lru_cache(None)(lambda t: self._edge(t, 0))
         self._grow_suffix_states()
         self._follows: dict[int, bool] = {}
-        self._known: dict[bytes, bytes] = {}
 
     def _grow_suffix_states(self) -> None:
         """States that name the longest token prefix ending at a position, and the tokens ending there.
@@ -135,7 +208,7 @@ class TrieEncoder:
             else:
                 j += 1
 
-    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Encode distinct words (their bytes as Latin-1 text) by one walk of their trie.
 
         Sorted words are the depth-first order of their trie: each word keeps the path it
@@ -180,52 +253,11 @@ class TrieEncoder:
             found[word] = ids.tobytes()
         return found
 
-    def _learn(self, chunks: set[bytes]) -> None:
-        """Add the encodings of unseen stretches between white space."""
-        parts = {}
-        for chunk in chunks:
-            text = chunk.decode("utf-8")
-            words = [text] if text.isalpha() else _WORD.findall(text)
-            parts[chunk] = [w.encode("utf-8").decode("latin-1") for w in words]
-        ids = self.encode_words(list({w for ws in parts.values() for w in ws}))
-        self._known.update((c, b"".join([ids[w] for w in ws])) for c, ws in parts.items())
-
-    def encode_batch(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        split: list[list[bytes]] = []
-        for text in texts:
-            pieces = [text or ""]
-            if self._split and text and "<|" in text:
-                pieces = self._split.split(text)
-            chunks: list[bytes] = []
-            for piece in pieces:
-                if piece in self.special:
-                    # Special tokens stand apart from white space: a key no text can have.
-                    chunks.append(b" " + piece.encode())
-                    continue
-                if not piece.isascii():
-                    piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-                chunks += piece.lower().encode("utf-8").split()
-            split.append(chunks)
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        known = self._known
-        for name, i in self.special.items():
-            known[b" " + name.encode()] = array("I", [i]).tobytes()
-        unseen = set().union(*split).difference(known)
-        if unseen:
-            self._learn(unseen)
-        return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
-
-    def decode(self, ids: bytes) -> str:
-        """The tokens' own spelling, word ends included, with a space between tokens."""
-        return " ".join(map(self.names.__getitem__, array("I", ids)))
-
 
 @lru_cache(2)
-def encoder(path: str) -> TrieEncoder:
+def encoder(path: str, kind: type[WordEncoder] = TrieEncoder) -> WordEncoder:
     """The process's encoder for a vocabulary file; known words carry over between tasks."""
-    return TrieEncoder(path)
+    return kind(path)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludostat.llm.bpe import encoder
+from ludostat.llm.bpe import LibraryEncoder, encoder
 from ludostat.llm.storage import shuffle_partitions
 
 END_ID = 1
@@ -37,20 +37,17 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
     best = np.full(n, ESCAPE, np.uint8)
-    positions = np.arange(n)
     for selector in range(ESCAPE - 1, -1, -1):
-        count, width = int(COUNTS[selector]), int(WIDTHS[selector])
-        wide = np.flatnonzero(ids >> np.uint64(width))
-        if len(wide) * count > 4 * n and count > 8:
-            # Wide ids everywhere: look only into gaps that could hold the count.
-            starts = np.concatenate([[0], wide + 1])
-            ends = np.concatenate([wide, [n]])
-            long = ends - starts >= count
-            for start, end in zip(starts[long], ends[long]):
-                best[start : end - count + 1] = selector
+        count, fits = int(COUNTS[selector]), ids < np.uint64(1 << int(WIDTHS[selector]))
+        if count > n or not fits.any():
             continue
-        until = np.concatenate([wide, [n]])[np.searchsorted(wide, positions)] if len(wide) else np.full(n, n)
-        best[until - positions >= count] = selector
+        # fits[i] comes to mean that ids i .. i + run - 1 are all narrow enough.
+        run = 1
+        while run < count:
+            step = min(run, count - run)
+            fits = fits[:-step] & fits[step:]
+            run += step
+        best[: len(fits)][fits] = selector
     steps, at, starts = COUNTS[best].tolist(), 0, []
     while at < n:
         starts.append(at)
@@ -95,7 +92,7 @@ def _write(vocabulary: str):
         import pyarrow as pa
         from pyspark import TaskContext
 
-        enc, file, first = encoder(vocabulary), TaskContext.get().partitionId(), 0
+        enc, file, first = encoder(vocabulary, LibraryEncoder), TaskContext.get().partitionId(), 0
         end = np.array([END_ID], "<u4").tobytes()
 
         def block(docs: list[int], texts: list[bytes]) -> pa.RecordBatch:
