@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # English month abbreviations, in calendar order.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-_MONTH_DAY_YEAR = r"^(" + "|".join(MONTH_ABBREVIATIONS) + r") ([0-9]{1,2}), ([0-9]{4})$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_MONTH_DAY_YEAR = r"^(" + "|".join(MONTH_ABBREVIATIONS) + r") ([0-9]{1,2}), ([0-9]{4})\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _month_number(name: Column) -> Column:

@@ -7,13 +7,18 @@ without breaking the row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ludostat.functions.numbers import round_half_even_exact
 from ludostat.functions.text import is_cell_sentinel, is_list_junk, strip_unicode
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a key; the last value wins."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _path(field: str) -> str:
     return "$['" + field.replace("'", "\\'") + "']"
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number and nothing else: optional sign, digits, optional fraction and exponent.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 _INT_MIN = -2147483648.0
 _INT_MAX = 2147483647.0

@@ -46,8 +46,9 @@ def warehouse(spark: SparkSession, root: str, k: int = enrichment.DEFAULT_K) ->
     """All eight warehouse tables built in one plan from the raw catalog and recorded calls."""
     tables = _star(spark, root)
     top = enrichment.top_k_games(tables["fact_game_statistics"], k)
-    finals = enrichment.final_response(read_table(spark, root, "store_responses"))
-    tables["fact_achievements"] = enrichment.fact_achievements(top, enrichment.mean_completion(finals))
+    # At most k games are looked up, so only their calls are de-duplicated and parsed.
+    calls = read_table(spark, root, "store_responses").join(F.broadcast(top.select("game_id")), "game_id", "left_semi")
+    tables["fact_achievements"] = enrichment.mean_completion(enrichment.final_response(calls))
     return tables
 
 

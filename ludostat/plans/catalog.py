@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.functions.dates import parse_release_date
-from ludostat.functions.json_values import clean_list_field, is_missing_field, scalar_field
+from ludostat.functions.json_values import accept_repeated_keys, clean_list_field, is_missing_field, scalar_field
 from ludostat.functions.numbers import text_to_double, text_to_int
 from ludostat.sources.keyed_json import scan_keyed_json, with_game_key
 
@@ -60,6 +60,7 @@ def versions_by_game(keyed: DataFrame) -> DataFrame:
 
 
 def _parsed(versions: DataFrame) -> DataFrame:
+    accept_repeated_keys(versions.sparkSession)
     return versions.withColumn(_V, F.try_parse_json("record"))
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ludostat.plans.views import top_n_per_group
 from ludostat.sources.keyed_json import CATALOG_GAME_IDS_SQL
 
-LATE_AFTER = "3 days"
+# Three times 24 hours, whatever the session time zone does in between.
+LATE_AFTER_MICROS = 3 * 86_400_000_000
 
 
 def valid_samples(samples: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def ccu_daily_peaks(samples: DataFrame) -> DataFrame:
 
 def is_late(received: str = "received_at", sampled: str = "sampled_at"):
     """Received more than three days after it was sampled."""
-    return F.col(received) > F.col(sampled) + F.expr(f"INTERVAL {LATE_AFTER}")
+    return F.unix_micros(F.col(received)) - F.unix_micros(F.col(sampled)) > LATE_AFTER_MICROS
 
 
 def ccu_sample_quality(samples: DataFrame) -> DataFrame:

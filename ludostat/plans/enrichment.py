@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludostat.functions.json_values import mean_completion_pct
+from ludostat.functions.json_values import accept_repeated_keys, mean_completion_pct
 
 DEFAULT_K = 500
 
@@ -55,6 +55,7 @@ def final_response(responses: DataFrame) -> DataFrame:
 
 def mean_completion(finals: DataFrame) -> DataFrame:
     """Mean completion per game whose final call was not throttled (HTTP 429)."""
+    accept_repeated_keys(finals.sparkSession)
     kept = finals.filter(~F.col("status").eqNullSafe(429))
     return kept.select("game_id", mean_completion_pct(F.col("status"), F.col("body")).alias("avg_ach_pct"))
 

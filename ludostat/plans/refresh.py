@@ -74,18 +74,22 @@ class Warehouse:
 
     # manifests and loaded tables
     def manifest_versions(self) -> list[str]:
+        """Published versions in the order of their commits."""
+        return list(self._manifests())
+
+    def _manifests(self) -> dict[str, str]:
+        """Each published version's manifest folder, named ``<commit number>-<version>``."""
         parent = f"{self.root}/manifests"
-        return [v for v in list_folders(self.spark, parent) if is_committed(self.spark, f"{parent}/{v}")]
+        folders = [f for f in sorted(list_folders(self.spark, parent)) if is_committed(self.spark, f"{parent}/{f}")]
+        return {f.partition("-")[2]: f"{parent}/{f}" for f in folders}
 
     def manifest(self, version: str | None = None) -> list:
-        versions = self.manifest_versions()
-        if not versions:
-            return []
-        chosen = version if version is not None else versions[-1]
-        if chosen not in versions:
+        """One version's tables in load order, by default the last committed one's."""
+        manifests = self._manifests()
+        chosen = version if version is not None else next(reversed(manifests), None)
+        if chosen not in manifests:
             return []
-        rows = self.spark.read.parquet(f"{self.root}/manifests/{chosen}").orderBy("load_order").collect()
-        return rows
+        return self.spark.read.parquet(manifests[chosen]).orderBy("load_order").collect()
 
     def current_tables(self) -> dict[str, DataFrame]:
         """The published tables; empty tables of the declared layout before any load."""
@@ -98,7 +102,12 @@ class Warehouse:
         df = self.spark.createDataFrame(
             entries, "table_name string, load_order int, path string, status string, row_count bigint"
         )
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/manifests/{version}")
+        manifests = self._manifests()
+        if version in manifests:
+            raise ReloadError(f"version {version} has been published already")
+        last = next(reversed(manifests.values()), "/0-").rpartition("/")[2]
+        commit = int(last.partition("-")[0]) + 1
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/manifests/{commit:012d}-{version}")
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
@@ -220,9 +229,15 @@ def warehouse_reload(wh: Warehouse, run_id: str, continue_on_error: bool = False
         status, df = checked[t]
         if status == "loaded":
             folder = new_folder(f"{wh.root}/tables/{t}", "attempt")
-            write_table(df, folder)
-            entries.append((t, order, folder, status, wh.spark.read.parquet(folder).count()))
-            continue
+            try:
+                write_table(df, folder)
+                entries.append((t, order, folder, status, wh.spark.read.parquet(folder).count()))
+                continue
+            except Exception:
+                if not continue_on_error:
+                    raise
+                status = "failed"
+                checked[t] = (status, None)
         parents = [p for c, _, p, _ in FOREIGN_KEYS if c == t]
         emptied = any(checked[p][0] == "loaded" for p in parents) or t not in previous
         if emptied:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludostat.operators.joins import lookup_join
 from ludostat.operators.numbering import dense_number, dense_number_by_position
 
 STAR_TABLES = [
@@ -72,7 +71,7 @@ def dim_genres(clean: DataFrame) -> DataFrame:
 
 
 def bridge_game_genres(clean: DataFrame, genres: DataFrame) -> DataFrame:
-    return lookup_join(_game_genres(clean), genres, "genre_name", "inner").select("game_id", "genre_id")
+    return _game_genres(clean).join(genres, "genre_name", "inner").select("game_id", "genre_id")
 
 
 def fact_game_statistics(
@@ -82,9 +81,9 @@ def fact_game_statistics(
         "game_id", "developer_name", "publisher_name", "release_date", "price", "achievements",
         "peak_ccu", "average_playtime_forever", "discount",
     )
-    f = lookup_join(f, developers, "developer_name", "left")
-    f = lookup_join(f, publishers, "publisher_name", "left")
-    f = lookup_join(f, dates.select("release_date", "date_id"), "release_date", "left")
+    f = f.join(developers, "developer_name", "left")
+    f = f.join(publishers, "publisher_name", "left")
+    f = f.join(dates.select("release_date", "date_id"), "release_date", "left")
     return f.select(
         "game_id",
         "developer_id",

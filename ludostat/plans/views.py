@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludostat.operators.joins import lookup_join
 
 DASHBOARD_GROUP = [
     "game_name", "developer_name", "publisher_name", "release_date", "release_year", "release_month",
@@ -30,7 +29,7 @@ def _games_with_facts(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def _with_completion(df: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
-    return lookup_join(df, t["fact_achievements"].select("game_id", "avg_ach_pct"), "game_id", "left")
+    return df.join(t["fact_achievements"].select("game_id", "avg_ach_pct"), "game_id", "left")
 
 
 def _genre_pairs(t: dict[str, DataFrame]) -> DataFrame:
@@ -45,10 +44,10 @@ def dashboard_view(t: dict[str, DataFrame]) -> DataFrame:
     joined by ", "; null when there are none).
     """
     base = _with_completion(_games_with_facts(t), t)
-    base = lookup_join(base, t["dim_developers"], "developer_id", "inner")
-    base = lookup_join(base, t["dim_publishers"], "publisher_id", "inner")
-    base = lookup_join(base, t["dim_date"], "date_id", "inner")
-    names = lookup_join(_genre_pairs(t), t["dim_genres"], "genre_id", "inner").select("game_id", "genre_name")
+    base = base.join(t["dim_developers"], "developer_id", "inner")
+    base = base.join(t["dim_publishers"], "publisher_id", "inner")
+    base = base.join(t["dim_date"], "date_id", "inner")
+    names = _genre_pairs(t).join(t["dim_genres"], "genre_id", "inner").select("game_id", "genre_name")
     rows = base.join(names, "game_id", "left")
     genres = F.array_sort(F.collect_set("genre_name"))
     return (
@@ -63,7 +62,7 @@ def genre_view(t: dict[str, DataFrame]) -> DataFrame:
     """Per genre: distinct games, mean price, total peak players, mean completion."""
     games = _with_completion(_games_with_facts(t), t)
     per_pair = _genre_pairs(t).join(games, "game_id", "inner")
-    per_pair = lookup_join(per_pair, t["dim_genres"], "genre_id", "inner")
+    per_pair = per_pair.join(t["dim_genres"], "genre_id", "inner")
     return (
         per_pair.groupBy("genre_name")
         .agg(
@@ -96,7 +95,7 @@ def achievements_view(t: dict[str, DataFrame]) -> DataFrame:
 
 def developer_view(t: dict[str, DataFrame]) -> DataFrame:
     facts = _with_completion(t["fact_game_statistics"], t)
-    facts = lookup_join(facts, t["dim_developers"], "developer_id", "inner")
+    facts = facts.join(t["dim_developers"], "developer_id", "inner")
     return facts.groupBy("developer_name").agg(
         F.count(F.lit(1)).alias("game_count"),
         F.avg("price").alias("avg_price"),
@@ -106,7 +105,7 @@ def developer_view(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def publisher_view(t: dict[str, DataFrame]) -> DataFrame:
-    facts = lookup_join(t["fact_game_statistics"], t["dim_publishers"], "publisher_id", "inner")
+    facts = t["fact_game_statistics"].join(t["dim_publishers"], "publisher_id", "inner")
     return facts.groupBy("publisher_name").agg(
         F.count(F.lit(1)).alias("game_count"),
         F.avg("price").alias("avg_price"),
@@ -116,7 +115,7 @@ def publisher_view(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def release_year_view(t: dict[str, DataFrame]) -> DataFrame:
-    facts = lookup_join(t["fact_game_statistics"], t["dim_date"].select("date_id", "release_year"), "date_id", "inner")
+    facts = t["fact_game_statistics"].join(t["dim_date"].select("date_id", "release_year"), "date_id", "inner")
     priced = F.count("price")
     return facts.groupBy("release_year").agg(
         F.count(F.lit(1)).alias("game_count"),
@@ -127,14 +126,11 @@ def release_year_view(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def genre_year_trend(t: dict[str, DataFrame]) -> DataFrame:
-    facts = lookup_join(
-        t["fact_game_statistics"].select("game_id", "date_id", "peak_ccu"),
-        t["dim_date"].select("date_id", "release_year"),
-        "date_id",
-        "inner",
+    facts = t["fact_game_statistics"].select("game_id", "date_id", "peak_ccu").join(
+        t["dim_date"].select("date_id", "release_year"), "date_id"
     )
     pairs = _genre_pairs(t).join(facts, "game_id", "inner")
-    pairs = lookup_join(pairs, t["dim_genres"], "genre_id", "inner")
+    pairs = pairs.join(t["dim_genres"], "genre_id", "inner")
     return pairs.groupBy("genre_name", "release_year").agg(
         F.count(F.lit(1)).alias("game_count"),
         F.sum(F.col("peak_ccu").cast("long")).alias("total_peak_ccu"),
@@ -149,7 +145,7 @@ def top_games_per_genre(t: dict[str, DataFrame], n: int = 10) -> DataFrame:
     """
     games = _games_with_facts(t).select("game_id", "game_name", "peak_ccu")
     pairs = _genre_pairs(t).join(games, "game_id", "inner")
-    pairs = lookup_join(pairs, t["dim_genres"], "genre_id", "inner")
+    pairs = pairs.join(t["dim_genres"], "genre_id", "inner")
     return top_n_per_group(
         pairs, "genre_name", [F.desc_nulls_last("peak_ccu"), F.asc("game_id")], n
     ).select("genre_name", "rank", "game_id", "game_name", "peak_ccu")

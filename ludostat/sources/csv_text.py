@@ -21,12 +21,14 @@ _FIELD_IN_RECORD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|{_UNQUOTED_IN_RECORD})"
 RECORD_PATTERN = rf"({_FIELD_IN_RECORD}(?:,{_FIELD_IN_RECORD})*+)(?:\r?\n|\z)"
 # Inside one record with a comma put in front: every field follows its own comma.
 FIELD_PATTERN = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
-_WHOLE_QUOTED = rf"^{_QUOTED}$"
+_WHOLE_QUOTED = rf"^{_QUOTED}\z"
 
 
 def split_records(content: Column) -> Column:
-    """The file's records as raw text, in order; blank lines are skipped."""
-    return F.filter(F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 1), lambda r: r != F.lit(""))
+    """The file's records as raw text, in order; a blank line is a record with one empty field."""
+    # The pattern also matches the empty rest after the last record.
+    found = F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 1)
+    return F.slice(found, F.lit(1), F.size(found) - 1)
 
 
 def raw_fields(record: Column) -> Column:
@@ -98,7 +100,7 @@ def csv_catalog_records(files: DataFrame) -> DataFrame:
     """
     rows = scan_csv(files)
     app = _by_name("AppID")
-    gid = F.when(app.rlike("^[0-9]+$"), app.try_cast("long"))
+    gid = F.when(app.rlike(r"^[0-9]+\z"), app.try_cast("long"))
     return rows.select(
         "file_id",
         "record_no",

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludostat.operators.joins import lookup_join
+from ludostat.functions.json_values import accept_repeated_keys
 from ludostat.operators.numbering import running_offset
 
 _ENTRIES = "_entries"
@@ -21,13 +21,21 @@ _ENTRIES = "_entries"
 def parse_catalog_files(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_entries`` (key/value pairs in file order) and ``readable`` to each file row.
 
-    Values are re-serialized as compact JSON text. A body that does not parse as one
-    JSON object, or has text after its closing brace, is unreadable and has no entries.
+    Values are re-serialized as compact JSON text. A body that is not exactly one valid
+    JSON object, white space around it aside, is unreadable and has no entries.
     """
-    parsed = F.from_json(F.col(body), "map<string,string>")
-    readable = parsed.isNotNull() & F.rtrim(F.col(body)).endswith("}")
+    accept_repeated_keys(files.sparkSession)
+    # Inside a list, a second value after the object shows up as a second element.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.concat(F.lit("["), F.col(body), F.lit("]"))
+    objects = F.from_json(listed, "array<map<string,variant>>", strict)
+    readable = (F.size(objects) == 1) & F.get(objects, 0).isNotNull()
+    entries = F.transform(
+        F.map_entries(F.get(objects, 0)),
+        lambda e: F.struct(e["key"].alias("key"), F.to_json(e["value"]).alias("value")),
+    )
     return files.withColumn("readable", F.coalesce(readable, F.lit(False))).withColumn(
-        _ENTRIES, F.when(F.col("readable"), F.map_entries(parsed))
+        _ENTRIES, F.when(F.col("readable"), entries)
     )
 
 
@@ -71,7 +79,7 @@ def scan_keyed_json(files: DataFrame) -> DataFrame:
         "shard_id", "_offset"
     )
     pairs = parsed.select("shard_id", "exported_at", F.posexplode(_ENTRIES).alias("_p", "_kv"))
-    return lookup_join(pairs, offsets, "shard_id", "inner").select(
+    return pairs.join(offsets, "shard_id").select(
         "shard_id",
         "exported_at",
         (F.col("_p") + 1).cast("int").alias("pos"),
@@ -87,7 +95,7 @@ def with_game_key(rows: DataFrame) -> DataFrame:
     Only one or more ASCII digits and nothing else are a valid key; leading zeros are
     allowed, and a value beyond 64 bits is invalid.
     """
-    gid = F.when(F.col("record_key").rlike("^[0-9]+$"), F.col("record_key").try_cast("long"))
+    gid = F.when(F.col("record_key").rlike(r"^[0-9]+\z"), F.col("record_key").try_cast("long"))
     return rows.withColumn("game_id", gid).withColumn("key_ok", F.col("game_id").isNotNull())
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ludostat.plans.ccu import is_late
 from ludostat.sources.files import is_committed
 
 SAMPLE_SCHEMA = (
@@ -32,8 +33,7 @@ WATERMARK_DELAY = "3 days 1 hour"
 def _counted():
     """A sample counts when its player count is real and it arrived at most 3 days late."""
     good_players = F.col("players").isNotNull() & (F.col("players") >= 0)
-    on_time = F.col("received_at") <= F.col("sampled_at") + F.expr("INTERVAL 3 days")
-    return F.coalesce(good_players & on_time, F.lit(False))
+    return F.coalesce(good_players & ~is_late(), F.lit(False))
 
 
 def _source(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
