@@ -23,6 +23,7 @@ from functools import lru_cache
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 KNOWN_WORDS = 600_000
 _END = "</w>"
@@ -38,6 +39,9 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+_BYTES = _byte_characters()
+
+
 class WordEncoder:
     """Encodes texts word by word with a lower-casing byte-level BPE vocabulary with word ends.
 
@@ -52,17 +56,32 @@ class WordEncoder:
         self.names |= {i: name for name, i in self.special.items()}
         self._split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._known: dict[bytes, bytes] = {}
+        self._library = Tokenizer.from_file(path)
+        self._spelling = {byte: char for char, byte in _byte_characters().items()}
         self._prepare(spec["model"])
 
+    def _prepare(self, model: dict) -> None:
+        """Set up what ``encode_words`` needs."""
+
+    def _words(self, chunk: str) -> list[bytes]:
+        """Cut a stretch without white space into words.
+
+        Libraries disagree on rare characters, so only Latin text is cut by the pattern here.
+        """
+        if max(chunk) < "\u0250":
+            return [w.encode("utf-8") for w in _WORD.findall(chunk)]
+        cut = self._library.pre_tokenizer.pre_tokenize_str(chunk)
+        return [bytes(_BYTES[c] for c in word) for word, _ in cut]
+
     def _learn(self, chunks: set[bytes]) -> None:
         """Add the encodings of unseen stretches between white space, words first."""
         known, parts, words = self._known, {}, set()
         for chunk in chunks:
             text = chunk.decode("utf-8")
-            if text.isalpha():
+            if text.isascii() and text.isalpha():
                 words.add(chunk.decode("latin-1"))
                 continue
-            parts[chunk] = own = [w.encode("utf-8") for w in _WORD.findall(text)]
+            parts[chunk] = own = self._words(text)
             words.update(w.decode("latin-1") for w in own if w not in known)
         for word, ids in self.encode_words(words).items():
             known[word.encode("latin-1")] = ids
@@ -104,17 +123,8 @@ class WordEncoder:
 class LibraryEncoder(WordEncoder):
     """Leaves the words to the tokenizers library: the quicker way when most words are new."""
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        super().__init__(path)
-        self._model = Tokenizer.from_file(path).model
-
-    def _prepare(self, model: dict) -> None:
-        self._spelling = {byte: char for char, byte in _byte_characters().items()}
-
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
-        tokenize, spelling = self._model.tokenize, self._spelling
+        tokenize, spelling = self._library.model.tokenize, self._spelling
         return {w: array("I", [t.id for t in tokenize(w.translate(spelling))]).tobytes() for w in words}
 
 

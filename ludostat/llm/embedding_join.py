@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.llm.components import components
-from ludostat.llm.storage import shuffle_partitions, stored
+from ludostat.llm.storage import hashed_sample, shuffle_partitions, stored
 from ludostat.llm.vectors import matrix, unit, usable
 
 DIRECTIONS = 6
@@ -29,8 +29,8 @@ SAMPLE = 10_000
 
 
 def leading_directions(vectors: DataFrame) -> np.ndarray:
-    """The principal directions of up to ``SAMPLE`` vectors chosen by a hash of their id."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
+    """The principal directions of about ``SAMPLE`` vectors chosen by a hash of their id."""
+    sample = hashed_sample(vectors, SAMPLE, "vec_id").select("embedding").toArrow()
     rows = unit(matrix(sample["embedding"].combine_chunks()))
     _, _, axes = np.linalg.svd(rows - rows.mean(axis=0), full_matrices=False)
     return axes[:DIRECTIONS]

@@ -18,11 +18,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludostat.llm.storage import stored
+from ludostat.llm.storage import hashed_sample, stored
 
 TARGETS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 FEATURES = 1 << 12
-# The classifier is fitted on at most this many labelled documents, chosen by a hash.
+# The classifier is fitted on about this many labelled documents, chosen by a hash.
 LABELLED = 10_000
 # The fit ends when every domain's total is this close to its target, relative to it.
 TOLERANCE = 1e-3
@@ -34,15 +34,9 @@ def _words(text: Column) -> Column:
 
 
 def domain_model(labelled: DataFrame) -> PipelineModel | str | None:
-    """A classifier from ``labelled(text, domain)``; with one domain its name, with none null."""
-    sample = (
-        labelled.where("text is not null and domain is not null")
-        .select("text", "domain", F.xxhash64("text").alias("order"))
-        .orderBy("order", "domain")
-        .limit(LABELLED)
-        .select("domain", _words(F.col("text")).alias("words"))
-        .cache()
-    )
+    """A classifier from ``labelled(doc_id, text, domain)``; with one domain its name, with none null."""
+    sample = hashed_sample(labelled.where("text is not null and domain is not null"), LABELLED, "doc_id")
+    sample = sample.select("domain", _words(F.col("text")).alias("words")).cache()
     try:
         domains = [r[0] for r in sample.select("domain").distinct().limit(2).collect()]
         if len(domains) < 2:
@@ -124,7 +118,7 @@ def document_rates(docs: DataFrame, targets: dict[str, float] = TARGETS, domain:
     from being learnt from. A null or empty text has no tokens, so nothing depends on its
     rate. Repeated rows are documents of their own.
     """
-    model = domain_model(docs.select("text", F.col(domain).cast("string").alias("domain")))
+    model = domain_model(docs.select("doc_id", "text", F.col(domain).cast("string").alias("domain")))
     rows, domains = with_posteriors(docs.select(F.col("doc_id").alias("row"), "text"), model)
     rows = stored(rows, "memberships")
     steps = fitted_steps(rows, domains, targets)
@@ -136,7 +130,7 @@ def document_rates(docs: DataFrame, targets: dict[str, float] = TARGETS, domain:
 
 def mixed_documents(docs: DataFrame, targets: dict[str, float] = TARGETS, domain: str = "lang") -> DataFrame:
     """``docs`` with each row repeated by its fitted rate, so that domains reach their targets."""
-    model = domain_model(docs.select("text", F.col(domain).cast("string").alias("domain")))
+    model = domain_model(docs.select("doc_id", "text", F.col(domain).cast("string").alias("domain")))
     rows, domains = with_posteriors(docs.select(F.struct("*").alias("row"), "text"), model)
     memberships = stored(rows.select("n_tokens", "posterior"), "memberships")
     steps = fitted_steps(memberships, domains, targets)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludostat.operators.numbering import ensure_checkpoint_dir
 
@@ -24,3 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def hashed_sample(df: DataFrame, most: int, key: str) -> DataFrame:
+    """All rows, or about ``most`` of them chosen by a hash of the distinct values in ``key``.
+
+    Every task filters its own rows, so nothing is ordered or gathered to choose.
+    """
+    n = df.count()
+    if n <= most:
+        return df
+    return df.where(F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1 << 30)) < int((1 << 30) * most / n))

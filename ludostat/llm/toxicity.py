@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.llm.letters import LetterModel
-from ludostat.llm.storage import stored
+from ludostat.llm.storage import hashed_sample, stored
 
-# At most this many labelled documents are learnt from, chosen by a hash of their id.
+# About this many labelled documents are learnt from, chosen by a hash of their id.
 LABELLED = 12_000
 FEATURES = 1_500
 BEGINNINGS = (3, 4, 5, 6)
@@ -123,7 +123,7 @@ def fitted_scorer(docs: DataFrame, labels: DataFrame) -> Scorer:
     or any clean example all texts score 0 or 1 alike (0 without labels).
     """
     scorer = Scorer(LetterModel.of(docs), {}, -50.0)
-    chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(LABELLED)
+    chosen = hashed_sample(labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct(), LABELLED, "doc_id")
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
     sizes = dict(sample.groupBy("toxic").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
