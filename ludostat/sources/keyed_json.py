@@ -30,9 +30,17 @@ def parse_catalog_files(files: DataFrame, body: str = "body") -> DataFrame:
     listed = F.concat(F.lit("["), F.col(body), F.lit("]"))
     objects = F.from_json(listed, "array<map<string,variant>>", strict)
     readable = (F.size(objects) == 1) & F.get(objects, 0).isNotNull()
-    entries = F.transform(
+    # Read as text, a record keeps the order of its fields; only strings and null need the typed value.
+    texts = F.from_json(listed, "array<map<string,string>>", strict)
+    entries = F.zip_with(
+        F.map_entries(F.get(texts, 0)),
         F.map_entries(F.get(objects, 0)),
-        lambda e: F.struct(e["key"].alias("key"), F.to_json(e["value"]).alias("value")),
+        lambda text, typed: F.struct(
+            text["key"].alias("key"),
+            F.when(F.schema_of_variant(typed["value"]).isin("STRING", "VOID"), F.to_json(typed["value"]))
+            .otherwise(text["value"])
+            .alias("value"),
+        ),
     )
     return files.withColumn("readable", F.coalesce(readable, F.lit(False))).withColumn(
         _ENTRIES, F.when(F.col("readable"), entries)
