@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ludostat.operators import profile, quality
 from ludostat.operators.numbering import ensure_checkpoint_dir
-from ludostat.plans import analysis, catalog, ccu, enrichment, refresh, star, views
+from ludostat.plans import agreement, analysis, catalog, ccu, enrichment, reduced, refresh, star, trends, views
+from ludostat.schemas import LOAD_ORDER
 from ludostat.sources import csv_text, files, keyed_json
 from ludostat.sources.tables import read_table
 
@@ -26,6 +27,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{spark.sparkContext.getCheckpointDir().rstrip('/')}/ludostat-{name}-{uuid.uuid4().hex}"
 
 
+def _written(df: DataFrame, table: str) -> DataFrame:
+    """Store ``df`` as ``table`` in a new folder and continue from the stored rows."""
+    folder = f"{work_folder(df.sparkSession, 'tables')}/{table}"
+    files.write_table(df, folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def _shards(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "catalog_shards")
 
@@ -109,31 +117,31 @@ def catalog_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_games(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_games(_clean(spark, root))
+    return _written(star.dim_games(_clean(spark, root)), "dim_games")
 
 
 def dim_developers(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_developers(_clean(spark, root))
+    return _written(star.dim_developers(_clean(spark, root)), "dim_developers")
 
 
 def dim_publishers(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_publishers(_clean(spark, root))
+    return _written(star.dim_publishers(_clean(spark, root)), "dim_publishers")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_date(_clean(spark, root))
+    return _written(star.dim_date(_clean(spark, root)), "dim_date")
 
 
 def dim_genres(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_genres(_clean(spark, root))
+    return _written(star.dim_genres(_clean(spark, root)), "dim_genres")
 
 
 def bridge_game_genres(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root)["bridge_game_genres"]
+    return _written(_star(spark, root)["bridge_game_genres"], "bridge_game_genres")
 
 
 def fact_game_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root)["fact_game_statistics"]
+    return _written(_star(spark, root)["fact_game_statistics"], "fact_game_statistics")
 
 
 # enrichment
@@ -152,7 +160,7 @@ def mean_completion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_achievements(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root)["fact_achievements"]
+    return _written(warehouse(spark, root)["fact_achievements"], "fact_achievements")
 
 
 def enrichment_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -210,6 +218,11 @@ def price_band_players(spark: SparkSession, root: str) -> DataFrame:
     return analysis.price_band_players(_star(spark, root)["fact_game_statistics"])
 
 
+def stored_warehouse_views(spark: SparkSession, root: str) -> DataFrame:
+    """The four analytical views over the tables of a stored warehouse."""
+    return views.analytical_views({t: read_table(spark, root, f"stored_{t}") for t in LOAD_ORDER})
+
+
 # integrity checks
 
 
@@ -255,7 +268,14 @@ def check_csv_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_catalog_import(spark: SparkSession, root: str) -> DataFrame:
-    return csv_text.csv_catalog_import(read_table(spark, root, "csv_exports"))
+    """Store the typed records and, as a table of its own, what the import sets aside."""
+    exports = read_table(spark, root, "csv_exports")
+    _written(csv_text.csv_catalog_quarantine(exports), "csv_quarantine")
+    return _written(csv_text.csv_catalog_import(exports), "csv_catalog")
+
+
+def csv_json_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return agreement.csv_json_agreement(read_table(spark, root, "csv_exports"), _clean(spark, root))
 
 
 # profiling
@@ -280,6 +300,11 @@ def drop_sparse_columns(spark: SparkSession, root: str) -> DataFrame:
     return profile.sparse_column_report(_flags(spark, root), REPORTED_FIELDS)
 
 
+def reduced_catalog(spark: SparkSession, root: str) -> DataFrame:
+    table, names = reduced.write_reduced_catalog(_versions(spark, root), work_folder(spark, "reduced"))
+    return reduced.field_values(table, names)
+
+
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile.table_profile(_clean(spark, root))
 
@@ -329,6 +354,15 @@ def approx_heavy_games(spark: SparkSession, root: str) -> DataFrame:
     return ccu.heavy_games(_samples(spark, root))
 
 
+def genre_player_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.genre_player_trend(_clean(spark, root), _samples(spark, root))
+
+
+def players_by_price_period(spark: SparkSession, root: str) -> DataFrame:
+    keyed = keyed_json.with_game_key(keyed_json.scan_keyed_json(_shards(spark, root))).filter("key_ok")
+    return trends.players_by_price_period(_written(trends.price_periods(keyed), "price_history"), _samples(spark, root))
+
+
 def peak_ccu_merge(spark: SparkSession, root: str) -> DataFrame:
     return ccu.peak_ccu_merge(_star(spark, root)["fact_game_statistics"], _samples(spark, root))
 

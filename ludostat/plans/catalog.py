@@ -270,6 +270,11 @@ def _int_sql(text: str) -> str:
     )
 
 
+def record_price_sql() -> str:
+    """The price of a record, in DuckDB."""
+    return _double_sql(_field_text_sql("price"))
+
+
 def _latest_sql() -> str:
     from ludostat.sources.keyed_json import LATEST_GAME_VERSIONS_SQL
 

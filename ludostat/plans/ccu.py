@@ -22,7 +22,7 @@ def valid_samples(samples: DataFrame) -> DataFrame:
     return samples.filter(F.col("players").isNotNull() & (F.col("players") >= 0)).dropDuplicates(["msg_id"])
 
 
-def _day(ts: str = "sampled_at"):
+def utc_day(ts: str = "sampled_at"):
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
@@ -30,7 +30,7 @@ def _day(ts: str = "sampled_at"):
 def ccu_daily_peaks(samples: DataFrame) -> DataFrame:
     return (
         valid_samples(samples)
-        .groupBy("game_id", _day().alias("day"))
+        .groupBy("game_id", utc_day().alias("day"))
         .agg(
             F.max("players").alias("max_players"),
             F.min("players").alias("min_players"),
@@ -82,7 +82,7 @@ def daily_active_games(samples: DataFrame) -> DataFrame:
     level drops repeats of a pair inside each task before anything is shuffled.
     """
     ok = samples.filter(F.col("players").isNotNull() & (F.col("players") >= 0))
-    pairs = ok.select(_day().alias("day"), "game_id").distinct()
+    pairs = ok.select(utc_day().alias("day"), "game_id").distinct()
     return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("active_games"))
 
 
@@ -142,13 +142,13 @@ def peak_ccu_merge(fact: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the raw ccu_samples table, used to test the plans above.
-_VALID_SAMPLES_SQL = """
+VALID_SAMPLES_SQL = """
 SELECT DISTINCT msg_id, game_id, sampled_at, players
 FROM ccu_samples WHERE players IS NOT NULL AND players >= 0
 """
 
 DAILY_PEAKS_SQL = f"""
-WITH v AS ({_VALID_SAMPLES_SQL})
+WITH v AS ({VALID_SAMPLES_SQL})
 SELECT game_id, CAST(timezone('UTC', sampled_at) AS DATE) AS day,
        max(players) AS max_players, min(players) AS min_players,
        avg(players) AS avg_players, CAST(count(*) AS BIGINT) AS samples
@@ -178,13 +178,13 @@ SELECT * FROM r WHERE rank <= 10
 """
 
 DAILY_ACTIVE_GAMES_SQL = f"""
-WITH v AS ({_VALID_SAMPLES_SQL})
+WITH v AS ({VALID_SAMPLES_SQL})
 SELECT CAST(timezone('UTC', sampled_at) AS DATE) AS day, CAST(count(DISTINCT game_id) AS BIGINT) AS active_games
 FROM v GROUP BY 1
 """
 
 HEAVY_GAMES_SQL = f"""
-WITH v AS ({_VALID_SAMPLES_SQL}),
+WITH v AS ({VALID_SAMPLES_SQL}),
 c AS (SELECT game_id, count(*) AS samples FROM v GROUP BY 1),
 t AS (SELECT sum(samples) AS n FROM c)
 SELECT game_id, CAST(samples AS BIGINT) AS samples, samples / t.n AS share
@@ -210,7 +210,7 @@ def _fact_sql() -> str:
 
 PEAK_CCU_MERGE_SQL = f"""
 WITH fact AS ({_fact_sql()}),
-v AS ({_VALID_SAMPLES_SQL}),
+v AS ({VALID_SAMPLES_SQL}),
 observed AS (SELECT game_id, max(players) AS observed_peak FROM v GROUP BY game_id)
 SELECT f.game_id, f.peak_ccu AS catalog_peak_ccu, o.observed_peak,
        CASE WHEN f.peak_ccu IS NULL THEN o.observed_peak WHEN o.observed_peak IS NULL THEN f.peak_ccu

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludostat.schemas import LOAD_ORDER
+
 
 DASHBOARD_GROUP = [
     "game_name", "developer_name", "publisher_name", "release_date", "release_year", "release_month",
@@ -32,8 +34,10 @@ def _with_completion(df: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
     return df.join(t["fact_achievements"].select("game_id", "avg_ach_pct"), "game_id", "left")
 
 
-def _genre_pairs(t: dict[str, DataFrame]) -> DataFrame:
-    return t["bridge_game_genres"].select("game_id", "genre_id").dropDuplicates()
+def _game_genres(t: dict[str, DataFrame]) -> DataFrame:
+    """Each game once per genre name, also where a name belongs to several ids."""
+    named = t["bridge_game_genres"].join(t["dim_genres"], "genre_id", "inner")
+    return named.select("game_id", "genre_name").dropDuplicates()
 
 
 def dashboard_view(t: dict[str, DataFrame]) -> DataFrame:
@@ -47,8 +51,7 @@ def dashboard_view(t: dict[str, DataFrame]) -> DataFrame:
     base = base.join(t["dim_developers"], "developer_id", "inner")
     base = base.join(t["dim_publishers"], "publisher_id", "inner")
     base = base.join(t["dim_date"], "date_id", "inner")
-    names = _genre_pairs(t).join(t["dim_genres"], "genre_id", "inner").select("game_id", "genre_name")
-    rows = base.join(names, "game_id", "left")
+    rows = base.join(_game_genres(t), "game_id", "left")
     genres = F.array_sort(F.collect_set("genre_name"))
     return (
         rows.groupBy(*DASHBOARD_GROUP)
@@ -61,8 +64,7 @@ def dashboard_view(t: dict[str, DataFrame]) -> DataFrame:
 def genre_view(t: dict[str, DataFrame]) -> DataFrame:
     """Per genre: distinct games, mean price, total peak players, mean completion."""
     games = _with_completion(_games_with_facts(t), t)
-    per_pair = _genre_pairs(t).join(games, "game_id", "inner")
-    per_pair = per_pair.join(t["dim_genres"], "genre_id", "inner")
+    per_pair = _game_genres(t).join(games, "game_id", "inner")
     return (
         per_pair.groupBy("genre_name")
         .agg(
@@ -93,6 +95,24 @@ def achievements_view(t: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+VIEW_ROW_COLUMNS = ["game_id", *DASHBOARD_COLUMNS, "genre_name", "game_count", "avg_price", "total_peak_ccu", "avg_achievement_pct"]
+
+
+def analytical_views(t: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all four analytical views in one table, told apart by ``view_name``."""
+    built = {
+        "dashboard_view": dashboard_view(t),
+        "genre_view": genre_view(t),
+        "popularity_view": popularity_view(t),
+        "achievements_view": achievements_view(t),
+    }
+    named = [rows.withColumn("view_name", F.lit(name)) for name, rows in built.items()]
+    together = named[0]
+    for rows in named[1:]:
+        together = together.unionByName(rows, allowMissingColumns=True)
+    return together.select("view_name", *VIEW_ROW_COLUMNS)
+
+
 def developer_view(t: dict[str, DataFrame]) -> DataFrame:
     facts = _with_completion(t["fact_game_statistics"], t)
     facts = facts.join(t["dim_developers"], "developer_id", "inner")
@@ -129,8 +149,7 @@ def genre_year_trend(t: dict[str, DataFrame]) -> DataFrame:
     facts = t["fact_game_statistics"].select("game_id", "date_id", "peak_ccu").join(
         t["dim_date"].select("date_id", "release_year"), "date_id"
     )
-    pairs = _genre_pairs(t).join(facts, "game_id", "inner")
-    pairs = pairs.join(t["dim_genres"], "genre_id", "inner")
+    pairs = _game_genres(t).join(facts, "game_id", "inner")
     return pairs.groupBy("genre_name", "release_year").agg(
         F.count(F.lit(1)).alias("game_count"),
         F.sum(F.col("peak_ccu").cast("long")).alias("total_peak_ccu"),
@@ -144,8 +163,7 @@ def top_games_per_genre(t: dict[str, DataFrame], n: int = 10) -> DataFrame:
     shuffle, so each task sends at most n rows per genre, however large the genre.
     """
     games = _games_with_facts(t).select("game_id", "game_name", "peak_ccu")
-    pairs = _genre_pairs(t).join(games, "game_id", "inner")
-    pairs = pairs.join(t["dim_genres"], "genre_id", "inner")
+    pairs = _game_genres(t).join(games, "game_id", "inner")
     return top_n_per_group(
         pairs, "genre_name", [F.desc_nulls_last("peak_ccu"), F.asc("game_id")], n
     ).select("genre_name", "rank", "game_id", "game_name", "peak_ccu")
@@ -204,6 +222,20 @@ SELECT f.game_id, g.name AS game_name, ac.avg_ach_pct, f.achievements, f.average
 FROM fact_game_statistics f JOIN dim_games g USING (game_id) JOIN fact_achievements ac USING (game_id)
 """
 
+_ALL_VIEWS_SQL = "\nUNION ALL BY NAME\n".join(
+    f"SELECT '{name}' AS view_name, * FROM ({sql})"
+    for name, sql in [
+        ("dashboard_view", DASHBOARD_VIEW_SQL),
+        ("genre_view", GENRE_VIEW_SQL),
+        ("popularity_view", POPULARITY_VIEW_SQL),
+        ("achievements_view", ACHIEVEMENTS_VIEW_SQL),
+    ]
+)
+# The same over the tables of a stored warehouse.
+ANALYTICAL_VIEWS_SQL = (
+    "WITH " + ", ".join(f"{t} AS (SELECT * FROM stored_{t})" for t in LOAD_ORDER) + f"\n{_ALL_VIEWS_SQL}"
+)
+
 DEVELOPER_VIEW_SQL = """
 SELECT dv.developer_name, count(*) AS game_count, avg(f.price) AS avg_price,
        CAST(sum(f.peak_ccu) AS BIGINT) AS total_peak_ccu, avg(ac.avg_ach_pct) AS avg_ach_pct

@@ -167,9 +167,12 @@ SELECT shard_id, exported_at, CAST(pos AS INTEGER) AS pos,
 FROM pairs
 """
 
+KEYED_RECORDS_SQL = f"""
+SELECT *, TRY_CAST(record_key AS BIGINT) AS game_id FROM ({SCAN_KEYED_JSON_SQL}) WHERE {_PLAIN_KEY_SQL}
+"""
+
 LATEST_GAME_VERSIONS_SQL = f"""
-WITH scanned AS ({SCAN_KEYED_JSON_SQL}),
-keyed AS (SELECT *, TRY_CAST(record_key AS BIGINT) AS game_id FROM scanned WHERE {_PLAIN_KEY_SQL}),
+WITH keyed AS ({KEYED_RECORDS_SQL}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY src_pos DESC) AS rn,
          count(*) OVER (PARTITION BY game_id) AS n

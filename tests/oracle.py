@@ -18,7 +18,8 @@ def duckdb_rows(sql: str, tables_dir: str, tables: list[str]):
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        # Sums of doubles differ in their last digits with the order of the terms.
+        return None if math.isnan(v) else float(f"{round(v, 9):.13g}")
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
