@@ -74,7 +74,9 @@ def _batch_writer(root: str):
         if is_committed(batch.sparkSession, target):
             return
         best, quarantine = batch_candidates(batch)
-        quarantine.write.mode("append").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        set_aside = f"{root}/quarantine/batch_id={batch_id}"
+        if not is_committed(batch.sparkSession, set_aside):
+            quarantine.write.mode("append").parquet(set_aside)
         best.write.mode("append").parquet(target)
 
     return write

@@ -1,18 +1,15 @@
 """Hourly player-count peaks from a stream of sample files, restartable at any point.
 
-Samples land as Parquet files in a folder, in arrival (received_at) order. The
-stream drops redelivered messages, sets aside failed and too-late samples, and
-keeps one aggregate per (game, hour of sampled_at) in Spark's state store.
-
-Lateness is checked per row (received at most three days after sampling), and the
-event-time watermark trails the newest sampled_at by three days plus an hour, so
-every sample that passes the lateness check is still inside the watermark when it
-arrives. Updated windows are written per micro-batch into a folder named after the
-batch id; a replayed batch finds its folder committed and writes nothing, so a stop
-and restart never applies a batch twice. The table's current rows are the latest
-update of each window; windows behind the watermark are finished. Should a crash
-leave some files of a batch without its commit marker, the rewrite appends equal
-rows, which the latest-update read collapses.
+Samples land as Parquet files in a folder, in arrival (received_at) order. The stream
+drops redelivered messages, sets aside failed and too-late samples, and writes each
+micro-batch's totals per game and hour of sampled_at into a folder named after the batch
+id. A window's contents are its totals over all batches.
+
+A sample is too late when it was received more than three days after sampling. The
+watermark, which only bounds how long message ids are remembered, follows the earlier of
+the two times: a poller whose clock runs ahead cannot push it past samples still on
+their way. A replayed batch finds its folder committed and writes nothing; files that a
+crash left without a commit marker repeat equal rows, which reading collapses.
 """
 
 from __future__ import annotations
@@ -22,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludostat.plans.ccu import is_late
-from ludostat.sources.files import is_committed
+from ludostat.sources.files import is_committed, path_exists
 
 SAMPLE_SCHEMA = (
     "msg_id long, game_id long, sampled_at timestamp, received_at timestamp, players int, collector string"
 )
-WATERMARK_DELAY = "3 days 1 hour"
+# Three days of allowed lateness and an hour for files out of order.
+WATERMARK_DELAY = "73 hours"
 
 
 def _counted():
@@ -40,24 +38,30 @@ def _source(spark: SparkSession, landing: str, files_per_batch: int) -> DataFram
     return spark.readStream.schema(SAMPLE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def hourly_windows(samples: DataFrame) -> DataFrame:
-    """The streaming aggregate: counted samples per game and hour of sampled_at."""
-    counted = (
+def first_deliveries(samples: DataFrame) -> DataFrame:
+    """The samples that count, each message once."""
+    return (
         samples.filter(_counted())
-        .withWatermark("sampled_at", WATERMARK_DELAY)
-        .dropDuplicates(["msg_id", "sampled_at"])
+        .withColumn("seen_at", F.least("sampled_at", "received_at"))
+        .withWatermark("seen_at", WATERMARK_DELAY)
+        .dropDuplicates(["msg_id", "seen_at"])
     )
-    return counted.groupBy("game_id", F.window("sampled_at", "1 hour").alias("w")).agg(
+
+
+def _hour_totals(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("game_id", F.window("sampled_at", "1 hour").alias("w")).agg(
         F.max("players").alias("max_players"),
         F.count(F.lit(1)).alias("samples"),
-        F.avg("players").alias("avg_players"),
+        F.sum("players").alias("players"),
+        F.max("seen_at").alias("seen_at"),
     ).select(
         "game_id",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         "max_players",
         "samples",
-        "avg_players",
+        "players",
+        "seen_at",
     )
 
 
@@ -66,7 +70,7 @@ def _batch_writer(folder: str):
         target = f"{folder}/batch_id={batch_id}"
         if is_committed(batch.sparkSession, target):
             return
-        batch.write.mode("append").parquet(target)
+        _hour_totals(batch).write.mode("append").parquet(target)
 
     return write
 
@@ -74,24 +78,16 @@ def _batch_writer(folder: str):
 def start_hourly_peaks(
     spark: SparkSession, landing: str, state_root: str, files_per_batch: int = 1, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Start the window, finished-window and quarantine streams over the landing folder.
+    """Start the window and quarantine streams over the landing folder.
 
-    ``window_updates`` holds every update of every window (the current contents);
-    ``finished_windows`` receives each window once, in append mode, when the
-    watermark has passed its end; ``quarantine`` gets the samples that do not count.
+    ``hour_totals`` holds every batch's share of every window; ``quarantine`` gets the
+    samples that do not count.
     """
     root = state_root.rstrip("/")
-    finished = (
-        hourly_windows(_source(spark, landing, files_per_batch))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/finished_windows")
-        .option("checkpointLocation", f"{root}/checkpoints/finished")
-    )
     windows = (
-        hourly_windows(_source(spark, landing, files_per_batch))
-        .writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(f"{root}/window_updates"))
+        first_deliveries(_source(spark, landing, files_per_batch))
+        .writeStream.outputMode("append")
+        .foreachBatch(_batch_writer(f"{root}/hour_totals"))
         .option("checkpointLocation", f"{root}/checkpoints/windows")
     )
     quarantine = (
@@ -103,34 +99,48 @@ def start_hourly_peaks(
     )
     if available_now:
         windows = windows.trigger(availableNow=True)
-        finished = finished.trigger(availableNow=True)
         quarantine = quarantine.trigger(availableNow=True)
-    return [windows.start(), finished.start(), quarantine.start()]
+    return [windows.start(), quarantine.start()]
+
+
+def _totals(spark: SparkSession, state_root: str) -> DataFrame:
+    return spark.read.parquet(f"{state_root.rstrip('/')}/hour_totals")
 
 
 def current_windows(spark: SparkSession, state_root: str) -> DataFrame:
-    """Each window's latest update, the table's current contents."""
-    updates = spark.read.parquet(f"{state_root.rstrip('/')}/window_updates")
-    latest = F.max_by(
-        F.struct("window_end", "max_players", "samples", "avg_players"), F.col("batch_id")
-    )
-    return updates.groupBy("game_id", "window_start").agg(latest.alias("_l")).select(
-        "game_id",
-        "window_start",
-        F.col("_l.window_end").alias("window_end"),
-        F.col("_l.max_players").alias("max_players"),
-        F.col("_l.samples").alias("samples"),
-        F.col("_l.avg_players").alias("avg_players"),
+    """Every window with the samples received so far, the table's current contents."""
+    return (
+        _totals(spark, state_root)
+        .distinct()
+        .groupBy("game_id", "window_start", "window_end")
+        .agg(
+            F.max("max_players").alias("max_players"),
+            F.sum("samples").alias("samples"),
+            (F.sum("players") / F.sum("samples")).alias("avg_players"),
+        )
     )
 
 
 def finished_windows(spark: SparkSession, state_root: str) -> DataFrame:
-    """Windows the watermark has closed, each appended once."""
+    """The table of windows that no sample on time can change any more, each stored once."""
     return spark.read.parquet(f"{state_root.rstrip('/')}/finished_windows")
 
 
+def append_finished_windows(spark: SparkSession, state_root: str) -> None:
+    """Add the windows that have closed since the last call; a call cut off is completed by the next."""
+    newest = _totals(spark, state_root).agg(F.max("seen_at").alias("_newest"))
+    closed = F.expr(f"window_end <= _newest - interval {WATERMARK_DELAY}")
+    windows = current_windows(spark, state_root).join(F.broadcast(newest), closed).drop("_newest")
+    table = f"{state_root.rstrip('/')}/finished_windows"
+    if path_exists(spark, table):
+        stored = spark.read.schema(windows.schema).parquet(table).select("game_id", "window_start")
+        windows = windows.join(stored, ["game_id", "window_start"], "left_anti")
+    windows.write.mode("append").parquet(table)
+
+
 def run_hourly_peaks(spark: SparkSession, landing: str, state_root: str, files_per_batch: int = 1) -> DataFrame:
     """Process everything in the landing folder now and return the current windows."""
     for q in start_hourly_peaks(spark, landing, state_root, files_per_batch):
         q.awaitTermination()
+    append_finished_windows(spark, state_root)
     return current_windows(spark, state_root)

@@ -67,6 +67,17 @@ def test_hourly_peaks_survive_a_restart(spark, tmp_path):
     )
 
 
+def test_a_clock_running_ahead_drops_no_later_sample(spark, tmp_path):
+    """Made-up samples: the first poller's clock is two months ahead."""
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    for i, ahead in enumerate([timedelta(days=60), timedelta(0), timedelta(0)]):
+        received = T0 + timedelta(hours=i)
+        row = (i, 10, received + ahead, received, 5 + i, "poller-test")
+        spark.createDataFrame([row], ccu_hourly.SAMPLE_SCHEMA).coalesce(1).write.parquet(f"{landing}/p{i}")
+    got = ccu_hourly.run_hourly_peaks(spark, f"{landing}/*", state).collect()
+    assert sorted(r["max_players"] for r in got) == [5, 6, 7]
+
+
 def test_catalog_upsert_keeps_newest_version(spark, tmp_path):
     def body(pairs):
         return "{" + ", ".join(json.dumps(k) + ": " + json.dumps(v) for k, v in pairs) + "}"
