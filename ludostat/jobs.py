@@ -64,11 +64,16 @@ def warehouse(spark: SparkSession, root: str, k: int = enrichment.DEFAULT_K) ->
 
 
 def scan_keyed_json(spark: SparkSession, root: str) -> DataFrame:
-    return keyed_json.scan_keyed_json(_shards(spark, root))
+    """All records of the readable files; the unreadable ones go to a quarantine table."""
+    shards = _shards(spark, root)
+    _written(keyed_json.unreadable_files(shards), "unreadable_files")
+    return keyed_json.scan_keyed_json(shards)
 
 
 def game_key_column(spark: SparkSession, root: str) -> DataFrame:
+    """Every record's game id; records with bad keys are also stored in a quarantine table."""
     rows = keyed_json.with_game_key(keyed_json.scan_keyed_json(_shards(spark, root)))
+    _written(rows.filter(~F.col("key_ok")), "bad_key_records")
     return rows.select("src_pos", "record_key", "game_id", "key_ok")
 
 
