@@ -6,7 +6,7 @@ words that share a prefix share the work for it. A token may follow another exac
 no merge would have crossed their boundary while both were still growing.
 
 Texts are encoded whole. Words met before in the same Python process are looked up; the
-table of known words is emptied at ``KNOWN_WORDS`` entries, so memory stays bounded.
+table of known words is emptied at ``most_known`` entries, so memory stays bounded.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 600_000
+from ludostat.llm.storage import held_by_worker
+
 _END = "</w>"
 _NEVER = 1 << 60
 # The vocabulary's own rule for cutting normalized text into words.
@@ -48,6 +49,8 @@ class WordEncoder:
     Subclasses say how distinct words are encoded.
     """
 
+    most_known = 600_000
+
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -105,7 +108,7 @@ class WordEncoder:
                     piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
                 chunks += piece.lower().encode("utf-8").split()
             split.append(chunks)
-        if len(self._known) > KNOWN_WORDS:
+        if len(self._known) > self.most_known:
             self._known.clear()
         known = self._known
         for name, i in self.special.items():
@@ -131,6 +134,9 @@ class LibraryEncoder(WordEncoder):
 class TrieEncoder(WordEncoder):
     """Encodes a batch's distinct words by one walk of their trie."""
 
+    # The tables for walking the trie need room as well.
+    most_known = 250_000
+
     def _prepare(self, model: dict) -> None:
         vocab = model["vocab"]
         # Each token's bytes (as Latin-1 text), and whether it closes a word.
@@ -225,7 +231,7 @@ class TrieEncoder(WordEncoder):
         shares with the one before and adds a node, a last token, for each further letter.
         """
         follows, step, ends, moves = self._follows, self._step, self._ends, {}
-        if len(follows) > 2 * KNOWN_WORDS:
+        if len(follows) > 2 * self.most_known:
             follows.clear()
         found: dict[str, bytes] = {}
         states, last, sizes = [0], [-1], [0]
@@ -264,10 +270,9 @@ class TrieEncoder(WordEncoder):
         return found
 
 
-@lru_cache(2)
 def encoder(path: str, kind: type[WordEncoder] = TrieEncoder) -> WordEncoder:
     """The process's encoder for a vocabulary file; known words carry over between tasks."""
-    return kind(path)
+    return held_by_worker((path, kind), lambda: kind(path))
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:

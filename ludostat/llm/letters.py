@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludostat.llm.storage import release_held
+
 # a-z and the accented Latin letters; 0 stands for a word boundary, the last for any other letter.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz" + "".join(chr(c) for c in range(0xDF, 0x100) if c != 0xF7)
 SIZE = len(ALPHABET) + 2
@@ -53,6 +55,7 @@ def trigram_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
+        release_held()
         table, total = _symbols(), np.zeros(SIZE**3, np.int64)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Hashable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,22 @@ from pyspark.sql import functions as F
 from ludostat.operators.numbering import ensure_checkpoint_dir
 
 
+_held: dict[Hashable, Any] = {}
+
+
+def held_by_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """The one large object that a Python worker keeps between tasks, made when it first asks for it."""
+    if key not in _held:
+        release_held()
+        _held[key] = make()
+    return _held[key]
+
+
+def release_held() -> None:
+    """Make room in a Python worker: workers outlive a job, and with them what they hold."""
+    _held.clear()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder under the session's checkpoint folder."""
     ensure_checkpoint_dir(spark)

@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.llm.letters import LetterModel
-from ludostat.llm.storage import hashed_sample, stored
+from ludostat.llm.storage import hashed_sample, release_held, stored
 
 # About this many labelled documents are learnt from, chosen by a hash of their id.
 LABELLED = 12_000
@@ -26,7 +27,7 @@ FEATURES = 1_500
 BEGINNINGS = (3, 4, 5, 6)
 # Documents of the toxic class that must hold a feature, and the least test statistic.
 LEAST_DOCS, LEAST_TEST = 3, 10.0
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -173,10 +174,11 @@ def with_toxicity(docs: DataFrame, scorer: Scorer, name: str = "score") -> DataF
     """``docs`` with the probability that each whole text is toxic; null and empty texts are scored too."""
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_held()
         own = shared.value
         for batch in texts:
-            yield pd.Series([own.score(t) for t in batch], dtype="float64")
+            yield pa.array([own.score(text.as_py()) for text in batch], pa.float64())
 
     return docs.withColumn(name, score(F.col("text").cast("string")))
