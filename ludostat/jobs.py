@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ludostat.operators import profile, quality
 from ludostat.operators.numbering import ensure_checkpoint_dir
-from ludostat.plans import agreement, analysis, catalog, ccu, enrichment, reduced, refresh, star, trends, views
+from ludostat.plans import agreement, analysis, catalog, ccu, enrichment, reduced, refresh, served_views, star, trends, views
 from ludostat.schemas import LOAD_ORDER
-from ludostat.sources import csv_text, files, keyed_json
+from ludostat.sources import catalog_files, csv_text, files, keyed_json
 from ludostat.sources.tables import read_table
 
 
@@ -380,6 +380,21 @@ def catalog_star_build(spark: SparkSession, root: str) -> DataFrame:
     return refresh.catalog_star_build(wh, _shards(spark, root), "run")
 
 
+def catalog_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish the star schema from the catalog files in ``folder``; the games with their source file."""
+    wh = refresh.Warehouse(spark, work_folder(spark, "warehouse"))
+    shards = catalog_files.read_catalog_files(spark, folder)
+    refresh.catalog_star_build(wh, shards, "run")
+    # No game has been looked up yet.
+    wh.stage("run", "fact_achievements", refresh.empty_table(spark, "fact_achievements"))
+    refresh.warehouse_reload(wh, "run")
+    games = catalog.clean_versions(catalog.latest_game_versions(shards), keep=("shard_id", "exported_at"))
+    return games.select(
+        "game_id", "shard_id", "exported_at", "name", "release_date", "developer_name", "publisher_name", "genres",
+        "price", "discount", "peak_ccu",
+    )
+
+
 def achievement_enrichment(spark: SparkSession, root: str) -> DataFrame:
     wh = refresh.Warehouse(spark, work_folder(spark, "warehouse"))
     refresh.catalog_star_build(wh, _shards(spark, root), "run")
@@ -412,6 +427,16 @@ def publish_views(spark: SparkSession, root: str) -> DataFrame:
     return refresh.publish_views(wh)
 
 
+def sql_views_after_reload(spark: SparkSession, root: str) -> DataFrame:
+    """The genre view as another session reads it after two loads, the second with achievement calls."""
+    wh = refresh.Warehouse(spark, work_folder(spark, "warehouse"))
+    calls = read_table(spark, root, "store_responses")
+    for version, known in (("without-calls", calls.where("false")), ("with-calls", calls)):
+        refresh.full_refresh(wh, _shards(spark, root), known, version)
+        served_views.serve_views(wh)
+    return spark.newSession().table("genre_view")
+
+
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return files.csv_round_trip(star.dim_games(_clean(spark, root)), work_folder(spark, "csv"))
 

@@ -135,10 +135,11 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_versions(versions: DataFrame) -> DataFrame:
+def clean_versions(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The cleaned catalog from one record per game (game_id, src_pos, record).
 
-    All fields come out of one parse of the record in a single projection.
+    All fields come out of one parse of the record in a single projection. Columns of
+    ``versions`` named in ``keep`` pass through.
     """
     c = _typed_columns()
     lists = (
@@ -146,6 +147,7 @@ def clean_versions(versions: DataFrame) -> DataFrame:
         .select(
             "game_id",
             "src_pos",
+            *keep,
             _V,
             *[clean_list_field(_v(), f).alias(f) for f in LIST_FIELDS],
         )
@@ -154,6 +156,7 @@ def clean_versions(versions: DataFrame) -> DataFrame:
     return lists.select(
         "game_id",
         "src_pos",
+        *keep,
         c["name"].alias("name"),
         parse_release_date(scalar_field(v, "release_date")).alias("release_date"),
         c["required_age"].alias("required_age"),

@@ -73,6 +73,17 @@ def list_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def empty_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Paths of the files of length zero under ``folder``, which Spark's readers leave out."""
+    p, fs = _jfs(spark, folder)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0 and (path := status.getPath().toString()).endswith(suffix):
+            found.append(path)
+    return found
+
+
 def write_csv(df: DataFrame, folder: str) -> None:
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(folder)
 
