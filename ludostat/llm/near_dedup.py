@@ -4,9 +4,12 @@
 2. Each tree of the forest is one order of the classes by ``DEPTH`` min-hashes. Where few
    documents share a prefix, all of them are candidates; where many do, the prefix is
    extended until few remain, and beyond its full length each keeps its next neighbours.
-3. Candidate groups are first confirmed against their smallest member, one comparison per
-   document. Only candidates still in different classes are then compared pair by pair,
-   since a link inside a class changes nothing.
+3. Candidates are first confirmed against the most central document near them, one
+   comparison per document. Only candidates still in different classes are then compared
+   pair by pair, since a link inside a class changes nothing.
+4. Where many share a prefix, the documents still apart from the region's largest class are
+   compared with the whole region, in blocks of bounded size: first by signature, then on
+   full shingle sets.
 
 No step gathers a group of copies in one task: the orders are range-partitioned by prefix
 and id, and the comparisons are joins that adaptive execution may split.
@@ -31,6 +34,10 @@ DEPTH = 6
 SHORTEST_PREFIX = 3
 NEIGHBOURS = 8
 PERCENT = 75
+# Documents of either side in one block of a crowded region.
+BLOCK = 1000
+# Of 96 min-hashes a pair at the threshold shares fewer than this in about 5 of a million cases.
+LEAST_ALIKE = 52
 
 _FACTORS = np.random.default_rng(20240229).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -122,15 +129,19 @@ def _in_tree_order(rows: DataFrame, partitions: int) -> DataFrame:
     return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
 
 
-def forest_candidates(classes: DataFrame) -> DataFrame:
-    """Distinct candidate pairs ``a > b`` among ``classes(node, signature)``."""
+def _tree_keys(classes: DataFrame) -> DataFrame:
+    """``tree, key, node``: the min-hashes that place each class in each tree."""
     width = 4 * DEPTH
     trees = classes.where("node is not null and signature is not null").select(
         F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "node", "signature"
     )
-    trees = trees.select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("key"), "node")
+    return trees.select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("key"), "node")
+
+
+def forest_candidates(classes: DataFrame) -> DataFrame:
+    """Distinct candidate pairs ``a > b`` among ``classes(node, signature)``."""
     n = shuffle_partitions(classes.sparkSession)
-    inner = stored(_in_tree_order(trees, n).mapInArrow(_forest_links, _LINK_SCHEMA), "forest")
+    inner = stored(_in_tree_order(_tree_keys(classes), n).mapInArrow(_forest_links, _LINK_SCHEMA), "forest")
     # At most 2 * NEIGHBOURS rows of each partition.
     edges = inner.where("node is not null").select("tree", "key", "node")
     across = _in_tree_order(edges, 1).mapInArrow(_forest_links, _LINK_SCHEMA)
@@ -165,6 +176,119 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
 
 
+def crowd_members(classes: DataFrame) -> DataFrame:
+    """``tree, prefix, node, alike`` where more share a prefix than ``forest_candidates`` pairs up.
+
+    ``alike`` counts the classes with the same full key.
+    """
+    trees = _tree_keys(classes).withColumn("prefix", F.expr(f"substring(key, 1, {4 * SHORTEST_PREFIX})"))
+    alike = trees.groupBy("tree", "prefix", "key").agg(F.count("*").alias("alike"))
+    crowds = alike.groupBy("tree", "prefix").agg(F.sum("alike").alias("size")).where(F.col("size") > NEIGHBOURS + 1)
+    members = trees.join(crowds, ["tree", "prefix"]).join(alike, ["tree", "prefix", "key"])
+    return members.select("tree", "prefix", "node", "alike")
+
+
+def crowd_centres(members: DataFrame) -> DataFrame:
+    """``node, centre``: the most central document of the crowds that a node is in.
+
+    An original shares more keys with its copies than they do with each other, so it has
+    the largest sum of ``alike`` over the trees.
+    """
+    scores = members.groupBy("node").agg(F.sum("alike").alias("score"))
+    best = (
+        members.join(scores, "node")
+        .groupBy("tree", "prefix")
+        .agg(F.max(F.struct("score", F.col("node").alias("centre"))).alias("best"))
+    )
+    return members.join(best, ["tree", "prefix"]).groupBy("node").agg(F.max("best").alias("best")).select("node", "best.centre")
+
+
+def _alike_in_block(block):
+    """The rows of a block that resemble a row of the other side in another class."""
+    import pyarrow as pa
+
+    signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), ">u4").astype(np.uint32).reshape(-1, TREES * DEPTH)
+    classes, apart = block["class"].to_numpy(), block["apart"].to_numpy()
+    tree = block["tree"][0].as_py()
+    whole = np.flatnonzero(~apart)
+    others, other_classes = signatures[whole], classes[whole]
+    keep = np.zeros(len(apart), bool)
+    for row in np.flatnonzero(apart):
+        same = others == signatures[row]
+        at = np.flatnonzero((np.count_nonzero(same, axis=1) >= LEAST_ALIKE) & (other_classes != classes[row]))
+        # A pair that shares prefixes in several trees is compared in the first of them.
+        first = same[at].reshape(-1, TREES, DEPTH)[:, :, :SHORTEST_PREFIX].all(axis=2).argmax(axis=1)
+        at = at[first == tree]
+        keep[whole[at]] = True
+        keep[row] |= len(at) > 0
+    return block.drop_columns(["signature"]).filter(pa.array(keep))
+
+
+def _linked_in_block(block):
+    """Pairs of classes that links between the two sides of a block join, none of them twice."""
+    import pyarrow as pa
+
+    sets = shingle_sets(block["text"].to_pylist())
+    sizes = np.array([len(s) for s in sets])
+    # Rows that repeat a doc_id may have texts without words.
+    filled = np.flatnonzero(sizes)
+    classes, apart, sizes = block["class"].to_numpy()[filled], block["apart"].to_numpy()[filled], sizes[filled]
+    pairs = []
+    if len(filled):
+        values, places = np.unique(np.concatenate([sets[i] for i in filled]), return_inverse=True)
+        ends = np.cumsum(sizes)
+        marked = np.zeros(len(values), np.int64)
+        for row in np.flatnonzero(apart):
+            own = places[ends[row] - sizes[row] : ends[row]]
+            marked[own] = 1
+            both = np.add.reduceat(marked[places], ends - sizes)
+            marked[own] = 0
+            linked = (both > 0) & (100 * both >= PERCENT * (sizes + sizes[row] - both)) & (classes != classes[row])
+            for other in np.unique(classes[linked]).tolist():
+                pairs.append((int(classes[row]), other))
+                classes = np.where(classes == other, classes[row], classes)
+    return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+
+def crowd_links(members: DataFrame, joined: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` between the classes of ``joined(node, component)`` that meet in a crowd.
+
+    Every member outside a crowd's largest class is compared with all others of the crowd.
+    """
+    crowd = ["tree", "prefix"]
+    placed = stored(
+        members.join(joined, "node", "left").select(*crowd, "node", F.coalesce("component", "node").alias("class")), "placed"
+    )
+    split = (
+        placed.groupBy(*crowd, "class")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*crowd)
+        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("largest"))
+        .where("largest.n < size")
+        .select(
+            *crowd,
+            F.col("largest.class").alias("largest"),
+            F.ceil(F.col("size") / BLOCK).alias("rows"),
+            F.ceil((F.col("size") - F.col("largest.n")) / BLOCK).alias("columns"),
+        )
+    )
+    placed = placed.join(split, crowd)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    one = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    whole = placed.select(*crowd, one("rows").alias("row"), every("columns").alias("column"), "node", "class", F.lit(False).alias("apart"))
+    apart = placed.where(F.col("class") != F.col("largest")).select(
+        *crowd, every("rows").alias("row"), one("columns").alias("column"), "node", "class", F.lit(True).alias("apart")
+    )
+    block = [*crowd, "row", "column"]
+    schema = "tree int, prefix binary, row long, column long, node long, class long, apart boolean"
+    sides = whole.unionByName(apart).join(classes.select("node", "signature"), "node")
+    alike = stored(
+        sides.select(*block, "node", "class", "apart", "signature").groupBy(*block).applyInArrow(_alike_in_block, schema), "alike"
+    )
+    compared = alike.join(texts.select("node", "text").hint("merge"), "node").select(*block, "class", "apart", "text")
+    return compared.groupBy(*block).applyInArrow(_linked_in_block, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -191,10 +315,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(
         docs.withColumnRenamed("doc_id", "node").join(groups.hint("merge"), "node").select("node", "component", "text"), "texts"
     )
-    first = stored(
-        confirmed(texts.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b")), texts),
-        "confirmed",
-    ).distinct()
+    members = stored(crowd_members(classes), "crowds")
+    centres = groups.join(crowd_centres(members), "node", "left").select(
+        F.col("node").alias("a"), F.coalesce("centre", "component").alias("b")
+    )
+    first = stored(confirmed(centres.where("a <> b"), texts), "confirmed").distinct()
     label = lambda side: first.select(F.col("a").alias(side), F.col("b").alias(f"{side}_in"))
     apart = (
         candidates.join(label("a"), "a", "left")
@@ -202,7 +327,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where("coalesce(a_in, a) <> coalesce(b_in, b)")
         .select("a", "b")
     )
-    links = components(first.unionByName(confirmed(apart, texts)))
+    joined = components(first.unionByName(confirmed(apart, texts)))
+    across = crowd_links(members, joined, classes, texts)
+    links = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(across))
     merged = classes.join(links, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
     return (
         signed.select("doc_id", "n_shingles", "content")

@@ -1,6 +1,7 @@
 """Document operators against brute force, exact round trips and made-up odd rows."""
 
 import hashlib
+import random
 import re
 import zlib
 
@@ -99,6 +100,26 @@ def test_near_duplicates_equal_brute_force(spark, words):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def test_copies_of_copies_join_their_original(spark, words):
+    # Invented texts: an original amid its copies, each edited on its own and copied again.
+    def edited(text, name):
+        at = random.Random(name)
+        text = list(text)
+        for k in at.sample(range(0, 400, 10), 7):
+            text[k + 5] = f"{name}x{k}"
+        return text
+
+    original = words(7, 400).split()
+    copies = [edited(original, f"c{i}") for i in range(240)]
+    again = [edited(copies[i], f"c{i}d") for i in range(40)]
+    texts = [" ".join(t) for t in again + copies[:120] + [original] + copies[120:]]
+    sets = [_shingles(t) for t in texts]
+    overlap = lambda i, j: len(sets[i] & sets[j]) / len(sets[i] | sets[j])
+    assert overlap(40, 160) > 0.75 > overlap(0, 160) and overlap(40, 41) < 0.75 < overlap(0, 40)
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    assert {r["component_id"] for r in near_dedup.near_duplicates(docs).collect()} == {0}
+
+
 def test_boilerplate_is_relative_to_the_source(spark):
     rows = [(i, f"menu\nstory {i}\nmenu", None, "a") for i in range(10)]
     rows += [(i, "menu\nonly here" if i == 10 else f"text {i}", None, "b") for i in range(10, 40)]
