@@ -21,7 +21,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut boilerplate lines; a document that consisted of nothing else stays, with an empty text."""
+    """Cut boilerplate lines; a document that consists of little else stays whole."""
     cut = line_dedup.without_boilerplate(docs)
     changed = cut.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)

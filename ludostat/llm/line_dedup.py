@@ -10,6 +10,8 @@ from ludostat.llm.storage import stored
 RATIO = 0.05
 # Below this many pages a repeated line says nothing about the site.
 LEAST_PAGES = 5
+# A page that would keep less than this part of its characters is a copied page, not a frame around a text.
+LEAST_LEFT = 0.1
 
 
 def _key(line: Column) -> Column:
@@ -19,17 +21,24 @@ def _key(line: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``host, boilerplate``: hashes of the lines found on more than ``ratio`` of a host's pages.
 
-    A page counts once for a line however often it repeats it. Blank lines never count.
+    Pages with the same lines count as one, so copies of a page do not make its text
+    boilerplate. A page counts once for a line however often it repeats it. Blank lines
+    never count.
     """
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    counts = (
+    pages = stored(
         docs.where("host is not null and text is not null")
-        .select("host", F.explode(F.array_distinct(F.transform(lines, _key))).alias("line"))
+        .select("host", F.array_sort(F.array_distinct(F.transform(lines, _key))).alias("lines"))
+        .distinct(),
+        "pages",
+    )
+    counts = (
+        pages.select("host", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= least_pages)
     )
-    totals = docs.where("host is not null").groupBy("host").agg(F.count("*").alias("total"))
+    totals = pages.groupBy("host").agg(F.count("*").alias("total"))
     return (
         counts.join(totals, "host")
         .where(F.col("pages") > ratio * F.col("total"))
@@ -45,8 +54,9 @@ def without_boilerplate(
 
     At most ``1 / ratio`` times a page's mean number of lines can be boilerplate on one
     host, so a host's list stays short whatever its size. Remaining lines keep their order
-    and white space. A null text stays null with zero lines; pages without a host stay as
-    they are; repeated rows count as pages of their own. Columns of ``docs`` named n_lines
+    and white space. A page that consists of boilerplate but for less than ``LEAST_LEFT`` of
+    its characters stays whole, so its text is not lost with all its copies. A null text
+    stays null with zero lines; pages without a host stay as they are. Columns of ``docs`` named n_lines
     or n_dropped are replaced; all others pass through.
     """
     found = stored(
@@ -60,6 +70,10 @@ def without_boilerplate(
             F.filter("lines", lambda x: ~F.array_contains("boilerplate", _key(x)))
         ),
     )
+    characters = lambda c: F.length(F.trim(F.array_join(c, "")))
+    cut = cut.withColumn(
+        "left", F.when(characters("left") < LEAST_LEFT * characters("lines"), F.col("lines")).otherwise(F.col("left"))
+    )
     names = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     size = lambda c: F.coalesce(F.array_size(c), F.lit(0))
     out = cut.select(

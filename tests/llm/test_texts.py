@@ -131,6 +131,17 @@ def test_boilerplate_is_relative_to_the_source(spark):
     assert got[40]["text"] is None and got[42]["text"] == "" and got[3]["boilerplate"] == "kept"
 
 
+def test_copied_pages_keep_their_text(spark):
+    # Invented pages: one text copied exactly, one copied with a changed last line, and a menu.
+    story = "\n".join(f"a long line of the story, number {k}" for k in range(20))
+    rows = [(i, f"menu\n{story}", None, "a") for i in range(10)]
+    rows += [(10 + i, f"menu\nother page {i}", None, "a") for i in range(20)]
+    rows += [(30 + i, f"{story}\n{i}", None, "b") for i in range(10)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[0] == got[9] == story and got[10] == "other page 0"
+    assert got[30] == f"{story}\n0"
+
+
 def test_mixing_reaches_the_targets(spark):
     # Two invented languages, one text in both, and rows without text or label.
     rows = [(i, "aba cad aba " * 20, "x", None) for i in range(60)] + [(60 + i, "zuz yoy wuw " * 20, "y", None) for i in range(20)]
