@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ludostat.llm.storage import stored
 
 RATIO = 0.05
-# Below this many pages a repeated line says nothing about the site.
+# A line on fewer pages than this, but at least two, must be on more than SMALL_RATIO of them all.
 LEAST_PAGES = 5
+SMALL_RATIO = 0.5
 # A page that would keep less than this part of its characters is a copied page, not a frame around a text.
 LEAST_LEFT = 0.1
 
@@ -21,9 +22,10 @@ def _key(line: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``host, boilerplate``: hashes of the lines found on more than ``ratio`` of a host's pages.
 
-    Pages with the same lines count as one, so copies of a page do not make its text
-    boilerplate. A page counts once for a line however often it repeats it. Blank lines
-    never count.
+    A line on fewer than ``least_pages`` pages needs two of them and more than ``SMALL_RATIO``
+    of the host's, so small hosts lose their menus too. Pages with the same lines
+    count as one, so copies of a page do not make its text boilerplate. A page counts once
+    for a line however often it repeats it. Blank lines never count.
     """
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     pages = stored(
@@ -36,12 +38,12 @@ def boilerplate_lines(docs: DataFrame, ratio: float = RATIO, least_pages: int =
         pages.select("host", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= least_pages)
+        .where("pages >= 2")
     )
     totals = pages.groupBy("host").agg(F.count("*").alias("total"))
     return (
         counts.join(totals, "host")
-        .where(F.col("pages") > ratio * F.col("total"))
+        .where(F.col("pages") > F.when(F.col("pages") >= least_pages, ratio).otherwise(max(ratio, SMALL_RATIO)) * F.col("total"))
         .groupBy("host")
         .agg(F.collect_list("line").alias("boilerplate"))
     )
@@ -56,8 +58,8 @@ def without_boilerplate(
     host, so a host's list stays short whatever its size. Remaining lines keep their order
     and white space. A page that consists of boilerplate but for less than ``LEAST_LEFT`` of
     its characters stays whole, so its text is not lost with all its copies. A null text
-    stays null with zero lines; pages without a host stay as they are. Columns of ``docs`` named n_lines
-    or n_dropped are replaced; all others pass through.
+    stays null with zero lines; pages without a host stay as they are. Columns of ``docs``
+    named n_lines or n_dropped are replaced; all others pass through.
     """
     found = stored(
         boilerplate_lines(docs.select(F.col(host).cast("string").alias("host"), F.col("text").cast("string")), ratio, least_pages),

@@ -142,6 +142,12 @@ def test_copied_pages_keep_their_text(spark):
     assert got[30] == f"{story}\n0"
 
 
+def test_small_sites_lose_their_menu(spark):
+    rows = [(i, f"menu\npage {i}" + "\nshared" * (i < 2), None, "a") for i in range(4)] + [(4, "menu\nsingle page", None, "b")]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: "page 0\nshared", 1: "page 1\nshared", 2: "page 2", 3: "page 3", 4: "menu\nsingle page"}
+
+
 def test_mixing_reaches_the_targets(spark):
     # Two invented languages, one text in both, and rows without text or label.
     rows = [(i, "aba cad aba " * 20, "x", None) for i in range(60)] + [(60 + i, "zuz yoy wuw " * 20, "y", None) for i in range(20)]
