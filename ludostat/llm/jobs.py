@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludostat.llm import bpe, chat, embedding_join, line_dedup, mixing, near_dedup, neighbours, token_store, toxicity, url_filter
-from ludostat.llm.storage import scratch_path
+from ludostat.llm import bpe, chat, embedding_join, line_dedup, mixing, near_dedup, neighbours, secrets, token_store, toxicity, url_filter, vector_codes
+from ludostat.llm.storage import scratch_path, stored
 from ludostat.sources.tables import read_table
 
 # One labelled document in so many is held out of training.
@@ -76,3 +76,26 @@ def chat_texts(spark: SparkSession, root: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often should each document appear for the languages to reach their target shares?"""
     return mixing.document_rates(read_table(spark, root, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with what the code loses per vector and per label."""
+    vectors = read_table(spark, root, "embeddings")
+    codebooks = vector_codes.fitted_codebooks(vectors)
+    coded = vector_codes.with_label_error(stored(vector_codes.coded_vectors(vectors, codebooks), "codes"))
+    text = codebooks.text() if codebooks else ""
+    return coded.select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.sha2(F.lit(text), 256).alias("codebooks_sha256")
+    )
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Where does each document hold passwords, tokens or keys?"""
+    found = secrets.with_secrets(read_table(spark, root, "documents"))
+    by_pattern = F.filter("secrets", lambda s: s["kind"].isin(*secrets.PATTERN_KINDS))
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.PATTERN_KINDS],
+        F.sha2(secrets.spans_text(by_pattern), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("secrets")).alias("spans"),
+    )
