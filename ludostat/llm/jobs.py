@@ -95,7 +95,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     by_pattern = F.filter("secrets", lambda s: s["kind"].isin(*secrets.PATTERN_KINDS))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.PATTERN_KINDS],
+        *[F.expr(f"cast(size(filter(secrets, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in secrets.PATTERN_KINDS],
         F.sha2(secrets.spans_text(by_pattern), 256).alias("base_sha256"),
         secrets.spans_text(F.col("secrets")).alias("spans"),
     )
