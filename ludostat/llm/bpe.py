@@ -15,6 +15,7 @@ import hashlib
 import json
 import os
 import re
+import string
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from ludostat.llm.storage import held_by_worker
 _END = "</w>"
 _NEVER = 1 << 60
 # The vocabulary's own rule for cutting normalized text into words.
+_PUNCTUATION = string.punctuation.encode()
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
 
@@ -126,9 +128,30 @@ class WordEncoder:
 class LibraryEncoder(WordEncoder):
     """Leaves the words to the tokenizers library: the quicker way when most words are new."""
 
-    def encode_words(self, words: set[str]) -> dict[str, bytes]:
-        tokenize, spelling = self._library.model.tokenize, self._spelling
-        return {w: array("I", [t.id for t in tokenize(w.translate(spelling))]).tobytes() for w in words}
+    most_known = 300_000
+
+    def _learn(self, chunks: set[bytes]) -> None:
+        """Add the encodings of unseen stretches between white space.
+
+        Most are one word, or one word and the punctuation behind it, which need no pattern.
+        """
+        known, encode = self._known, self._encode
+        for chunk in chunks:
+            stem = chunk.rstrip(_PUNCTUATION)
+            text = stem.decode("utf-8")
+            if text.isalpha() and max(text) < "\u0250":
+                ids = known.get(stem) or encode(stem, text)
+                if len(stem) < len(chunk):
+                    tail = chunk[len(stem) :]
+                    ids += known.get(tail) or encode(tail, tail.decode("ascii"))
+                    known[chunk] = ids
+            else:
+                known[chunk] = b"".join([known.get(w) or encode(w, w.decode("utf-8")) for w in self._words(chunk.decode("utf-8"))])
+
+    def _encode(self, word: bytes, text: str) -> bytes:
+        spelled = text if text.isascii() else word.decode("latin-1").translate(self._spelling)
+        self._known[word] = ids = array("I", [t.id for t in self._library.model.tokenize(spelled)]).tobytes()
+        return ids
 
 
 class TrieEncoder(WordEncoder):
