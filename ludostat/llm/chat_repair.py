@@ -148,7 +148,7 @@ def audited(ordered: DataFrame) -> DataFrame:
         ordered.select("conv_id", "turn").distinct()
         .groupBy(F.col("conv_id").alias("_conv"))
         .agg(F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count("turn"), F.lit(0)).cast("long").alias("gaps"))
-    )
+    )
     audits = whole.select(F.col("conv_id").alias("_own"), "turns").mapInArrow(
         _audits, "conv_id long, illegal long, cost long, audit string"
     )

@@ -28,7 +28,7 @@ OTHER = SIZE - 1
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou",
-}
+}
 SUBSTITUTED, DROPPED, COLLAPSED, JOINED = 1.0, 7.0, 0.5, 0.2
 
 _letters = "[^\\W\\d_]"
