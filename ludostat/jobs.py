@@ -392,7 +392,7 @@ def catalog_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return games.select(
         "game_id", "shard_id", "exported_at", "name", "release_date", "developer_name", "publisher_name", "genres",
         "price", "discount", "peak_ccu",
-    )
+    )
 
 
 def achievement_enrichment(spark: SparkSession, root: str) -> DataFrame:

@@ -15,12 +15,15 @@ Nothing is ever overwritten in place; every write goes to a new attempt folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludostat.operators.quality import integrity_report
 from ludostat.plans import catalog, enrichment, star, views
 from ludostat.schemas import DEPENDENTS, FOREIGN_KEYS, LOAD_ORDER, WAREHOUSE_LAYOUT
+from ludostat.sources import store_api
 from ludostat.sources.files import is_committed, list_folders, new_folder, write_table
 from ludostat.sources.keyed_json import catalog_quarantine
 
@@ -298,6 +301,25 @@ def full_refresh(
     return _report(wh, run_id)
 
 
+def refresh_with_live_lookups(
+    wh: Warehouse,
+    files: DataFrame,
+    run_id: str,
+    k: int = enrichment.DEFAULT_K,
+    addresses: Callable[[DataFrame], DataFrame] = store_api.achievement_urls,
+    **calling: Callable,
+) -> DataFrame:
+    """The daily refresh with its achievement lookups made now, one for each of the k most played games.
+
+    ``addresses`` adds each game's ``url``; ``calling`` goes to ``store_api.look_up``. Calls are
+    recorded with the run, so a stopped refresh that is started again makes only the missing ones.
+    """
+    catalog_star_build(wh, files, run_id)
+    top = enrichment.top_k_games(wh.staged(run_id, "fact_game_statistics"), k)
+    calls = store_api.look_up(addresses(top), f"{wh.root}/runs/{run_id}/calls", **calling)
+    return full_refresh(wh, files, calls, run_id, k)
+
+
 def truncate_reload(wh: Warehouse, table: str, df: DataFrame, version: str) -> DataFrame:
     """Replace one published table's rows (its dependents emptied with it), as a switch.
 

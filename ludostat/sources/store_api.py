@@ -1,26 +1,25 @@
-"""Live calls to the store's achievement-percentage API, recorded once per call.
-
-Lookups are side effects, so they are never part of a lazily re-evaluated plan:
-the calls for the selected games run inside ``mapInPandas`` tasks and their raw
-outcomes are written to a calls table at once. Later steps read that table. A
-restart skips games that already have a recorded call, so recorded calls are reused,
-not repeated; a task retried after a failure repeats its own unrecorded calls. The API's pause between calls is shared by all tasks, so each
-task waits ``pause * tasks`` seconds after a call.
+"""Live calls to the store's achievement-percentage API, each recorded before its answer is used.
+
+Lookups are side effects, so they are never part of a plan that Spark may evaluate again. Every
+call is a task of its own whose record reaches storage when that task ends, whatever becomes of
+the others. Later steps read those records, and a restart calls only games without one.
+
+The store allows one call in half a second. Tasks take turns by the clock: the n-th call starts
+no sooner than n pauses after the first, on however many machines they run.
 """
 
 from __future__ import annotations
 
 import time
 import urllib.error
-import uuid
 import urllib.request
 from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludostat.sources.files import is_committed, list_folders
+from ludostat.sources.files import path_exists
 
 # The global achievement-percentage endpoint; %d takes the game id.
 ACHIEVEMENT_URL = (
@@ -31,8 +30,12 @@ THROTTLED_PAUSE_SECONDS = 10.0
 TIMEOUT_SECONDS = 10.0
 
 CALL_SCHEMA = (
-    "game_id long, requested_at timestamp, status int, body string, error string, elapsed_ms int, attempt int"
+    "request_id long, game_id long, requested_at timestamp, status int, body string, error string, elapsed_ms int, attempt int"
 )
+CALL_TYPES = {
+    "request_id": pa.int64(), "game_id": pa.int64(), "requested_at": pa.timestamp("us", "UTC"), "status": pa.int32(),
+    "body": pa.string(), "error": pa.string(), "elapsed_ms": pa.int32(), "attempt": pa.int32(),
+}
 
 Transport = Callable[[str, float], tuple[int | None, str | None, str | None]]
 
@@ -48,86 +51,49 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None, str | No
         return None, None, f"{type(e).__name__}: {e}"
 
 
-def fetch_calls(
-    games: DataFrame,
-    tasks: int = 4,
-    transport: Transport = http_get,
-    sleep: Callable[[float], None] = time.sleep,
-    url_template: str = ACHIEVEMENT_URL,
-) -> DataFrame:
-    """One recorded call per game of ``games`` (a column ``game_id``), spread over tasks.
+def achievement_urls(games: DataFrame) -> DataFrame:
+    """Add ``url``, the store's address for each game's achievement percentages."""
+    return games.withColumn("url", F.format_string(ACHIEVEMENT_URL, F.col("game_id").cast("long")))
 
-    After HTTP 429 the task waits the throttle pause and does not retry that game.
-    """
-    pause = PAUSE_SECONDS * tasks
-    throttled_pause = THROTTLED_PAUSE_SECONDS
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for gid, url in zip(pdf["game_id"].tolist(), pdf["url"].tolist()):
-                started = time.time()
-                status, body, error = transport(url, TIMEOUT_SECONDS)
-                elapsed = int((time.time() - started) * 1000)
-                out.append((int(gid), pd.Timestamp.now(tz="UTC"), status, body, error, elapsed, 1))
-                sleep(throttled_pause if status == 429 else pause)
-            yield pd.DataFrame(
-                out, columns=["game_id", "requested_at", "status", "body", "error", "elapsed_ms", "attempt"]
-            )
-
-    keys = games.select(
-        F.col("game_id").cast("long").alias("game_id"),
-        F.format_string(url_template, F.col("game_id").cast("long")).alias("url"),
-    )
-    return keys.repartition(tasks).mapInPandas(call, CALL_SCHEMA)
-
-
-def record_calls(calls: DataFrame, folder: str) -> DataFrame:
-    """Write the calls once and return them as read back from storage."""
-    calls.write.mode("errorifexists").parquet(folder)
-    return calls.sparkSession.read.parquet(folder)
-
-
-def games_still_to_call(games: DataFrame, recorded: DataFrame | None) -> DataFrame:
-    """Games without a recorded call yet; a restart calls only these."""
-    if recorded is None:
-        return games
-    return games.join(recorded.select("game_id").distinct(), "game_id", "left_anti")
-
-
-def lookup_in_batches(
-    ranked: DataFrame,
-    calls_root: str,
-    tasks: int = 4,
-    per_task: int = 25,
-    transport: Transport = http_get,
-    sleep: Callable[[float], None] = time.sleep,
+
+def recorded_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every call recorded in ``folder``, those of a run that was stopped included."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], CALL_SCHEMA)
+    return spark.read.schema(CALL_SCHEMA).parquet(folder)
+
+
+def look_up(
+    games: DataFrame, folder: str, transport: Transport = http_get, sleep: Callable[[float], None] = time.sleep
 ) -> DataFrame:
-    """Call the API for ``ranked`` games (game_id, rank) in committed batches.
+    """Call the store once for every game of ``games`` (game_id, rank, url) without a record in ``folder``.
 
-    Each round takes the best-ranked games with no recorded call yet, at most
-    ``tasks * per_task`` of them, calls them and commits the round's calls in its own
-    folder before the next round starts. A stop or a failed task therefore repeats
-    at most one round's unrecorded calls, and a restart with the same folder goes on
-    where the recorded calls end. Returns every recorded call.
+    Returns all recorded calls. A throttled call (HTTP 429) is recorded as such and not repeated.
+    A task that fails takes only its own call with it. The number of games is the caller's top k.
     """
-    spark = ranked.sparkSession
-    round_size = tasks * per_task
-    while True:
-        recorded = _recorded(spark, calls_root)
-        todo = games_still_to_call(ranked.select("game_id", "rank"), recorded)
-        batch = todo.orderBy("rank").limit(round_size).select("game_id")
-        if batch.limit(1).count() == 0:
-            break
-        calls = fetch_calls(batch, tasks=tasks, transport=transport, sleep=sleep)
-        calls.write.mode("errorifexists").parquet(f"{calls_root.rstrip('/')}/round-{uuid.uuid4().hex}")
-    recorded = _recorded(spark, calls_root)
-    return recorded if recorded is not None else spark.createDataFrame([], CALL_SCHEMA)
-
-
-def _recorded(spark, calls_root: str) -> DataFrame | None:
-    root = calls_root.rstrip("/")
-    folders = [f"{root}/{n}" for n in list_folders(spark, root) if is_committed(spark, f"{root}/{n}")]
-    if not folders:
-        return None
-    return spark.read.schema(CALL_SCHEMA).parquet(*folders)
+    spark = games.sparkSession
+    done = recorded_calls(spark, folder).select("game_id")
+    turn = F.row_number().over(Window.orderBy("rank")).cast("long")
+    waiting = games.join(done, "game_id", "left_anti").select(turn.alias("turn"), F.col("game_id").cast("long"), "url").persist()
+    calls = waiting.count()
+    if calls:
+        started = time.time()
+
+        def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for turn, game, url in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                    sleep(max(0.0, started + (turn - 1) * PAUSE_SECONDS - time.time()))
+                    at = time.time()
+                    status, body, error = transport(url, TIMEOUT_SECONDS)
+                    elapsed = int((time.time() - at) * 1000)
+                    sleep(THROTTLED_PAUSE_SECONDS if status == 429 else PAUSE_SECONDS)
+                    # A game is called once, so its id also tells the call.
+                    row = (game, game, int(at * 1_000_000), status, body, error, elapsed, 1)
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, CALL_TYPES.values(), strict=True)], list(CALL_TYPES))
+
+        one_each = spark.range(1, calls + 1, 1, calls).withColumnRenamed("id", "turn")
+        made = one_each.join(F.broadcast(waiting), "turn").mapInArrow(call, CALL_SCHEMA)
+        # This way of committing moves a task's file into the folder as soon as the task ends.
+        made.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(folder)
+    waiting.unpersist()
+    return recorded_calls(spark, folder)
