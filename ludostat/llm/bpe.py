@@ -128,7 +128,7 @@ class WordEncoder:
 class LibraryEncoder(WordEncoder):
     """Leaves the words to the tokenizers library: the quicker way when most words are new."""
 
-    most_known = 300_000
+    most_known = 450_000
 
     def _learn(self, chunks: set[bytes]) -> None:
         """Add the encodings of unseen stretches between white space.
