@@ -17,7 +17,7 @@ from ludostat.operators import profile, quality
 from ludostat.operators.numbering import ensure_checkpoint_dir
 from ludostat.plans import agreement, analysis, catalog, ccu, enrichment, reduced, refresh, served_views, star, trends, views
 from ludostat.schemas import LOAD_ORDER
-from ludostat.sources import catalog_files, csv_text, files, keyed_json
+from ludostat.sources import catalog_files, csv_text, files, keyed_json, one_file
 from ludostat.sources.tables import read_table
 
 
@@ -384,10 +384,7 @@ def catalog_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Build and publish the star schema from the catalog files in ``folder``; the games with their source file."""
     wh = refresh.Warehouse(spark, work_folder(spark, "warehouse"))
     shards = catalog_files.read_catalog_files(spark, folder)
-    refresh.catalog_star_build(wh, shards, "run")
-    # No game has been looked up yet.
-    wh.stage("run", "fact_achievements", refresh.empty_table(spark, "fact_achievements"))
-    refresh.warehouse_reload(wh, "run")
+    refresh.publish_catalog(wh, shards, "run")
     games = catalog.clean_versions(catalog.latest_game_versions(shards), keep=("shard_id", "exported_at"))
     return games.select(
         "game_id", "shard_id", "exported_at", "name", "release_date", "developer_name", "publisher_name", "genres",
@@ -395,6 +392,22 @@ def catalog_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def catalog_from_one_file(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Build and publish the star schema from one catalog file of any size; its games.
+
+    A file that is not exactly one valid JSON object raises ``CatalogFileError``, and the tables
+    published before in the warehouse at ``root`` stay.
+    """
+    wh = refresh.Warehouse(spark, root or work_folder(spark, "warehouse"))
+    run_id = uuid.uuid4().hex
+    shards = one_file.read_large_catalog(spark, path, f"{wh.root}/runs/{run_id}")
+    refresh.publish_catalog(wh, shards, run_id, all_readable=True)
+    return catalog.clean_catalog(shards).select(
+        "game_id", "src_pos", "name", "release_date", "about_the_game", "developer_name", "publisher_name", "genres",
+        "price", "discount", "peak_ccu",
+    )
+
+
 def achievement_enrichment(spark: SparkSession, root: str) -> DataFrame:
     wh = refresh.Warehouse(spark, work_folder(spark, "warehouse"))
     refresh.catalog_star_build(wh, _shards(spark, root), "run")

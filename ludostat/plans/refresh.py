@@ -26,6 +26,7 @@ from ludostat.schemas import DEPENDENTS, FOREIGN_KEYS, LOAD_ORDER, WAREHOUSE_LAY
 from ludostat.sources import store_api
 from ludostat.sources.files import is_committed, list_folders, new_folder, write_table
 from ludostat.sources.keyed_json import catalog_quarantine
+from ludostat.sources.one_file import CatalogFileError
 
 VIEW_BUILDERS = {
     "dashboard_view": views.dashboard_view,
@@ -165,6 +166,18 @@ def catalog_star_build(wh: Warehouse, files: DataFrame, run_id: str) -> DataFram
     return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def publish_catalog(wh: Warehouse, files: DataFrame, run_id: str, all_readable: bool = False) -> None:
+    """Build and publish the star schema of catalog files, before any game has been looked up.
+
+    With ``all_readable`` a single unreadable body stops the job, and nothing is published.
+    """
+    catalog_star_build(wh, files, run_id)
+    if all_readable and not wh.staged(run_id, "catalog_quarantine").where("reason = 'bad_json'").isEmpty():
+        raise CatalogFileError("a part of the catalog is not valid JSON; nothing was published")
+    wh.stage(run_id, "fact_achievements", empty_table(wh.spark, "fact_achievements"))
+    warehouse_reload(wh, run_id)
+
+
 def achievement_enrichment(wh: Warehouse, responses: DataFrame, run_id: str, k: int = enrichment.DEFAULT_K) -> DataFrame:
     """Stage fact_achievements for the run's top-k games, from recorded calls.
 

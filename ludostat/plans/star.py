@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.operators.numbering import dense_number, dense_number_by_position
+from ludostat.sources.files import kept
 
 STAR_TABLES = [
     "dim_games",
@@ -100,10 +101,10 @@ def fact_game_statistics(
 def build_star(clean: DataFrame) -> dict[str, DataFrame]:
     """All seven tables from one cleaned catalog.
 
-    The cleaned catalog feeds every table, so it is persisted once; the small
-    dimensions are materialized by their numbering and reused by the fact.
+    The cleaned catalog feeds every table, so it is stored once and each table reads only
+    its columns; the small dimensions are worked out again where the fact needs them.
     """
-    clean = clean.persist()
+    clean = kept(clean, "clean-catalog")
     developers = dim_developers(clean)
     publishers = dim_publishers(clean)
     dates = dim_date(clean)

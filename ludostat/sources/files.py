@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ludostat.operators.numbering import ensure_checkpoint_dir
+
 # CSV options that keep quotes, commas, line breaks, edge white space and text such as
 # "NA" intact, and tell null from the empty string.
 CSV_WRITE_OPTIONS = {
@@ -115,6 +117,18 @@ def write_table(df: DataFrame, folder: str) -> None:
     df.write.mode("errorifexists").parquet(folder)
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Write what several steps need once, under the session's checkpoint folder, and go on from there.
+
+    Unlike cached rows these take no memory that somebody must free, and a lost machine loses none.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = new_folder(spark.sparkContext.getCheckpointDir(), name)
+    write_table(df, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def tables_round_trip(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table to its own sub-folder of a new root and compare what reads back.
 

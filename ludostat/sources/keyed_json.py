@@ -8,12 +8,12 @@ tasks, and a single file never needs more than one task's memory.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.functions.json_values import accept_repeated_keys
 from ludostat.operators.numbering import running_offset
+from ludostat.sources.files import kept
 
 _ENTRIES = "_entries"
 
@@ -81,7 +81,7 @@ def scan_keyed_json(files: DataFrame) -> DataFrame:
     Bodies are parsed once: the parsed files are kept for the numbering and the explode.
     """
     source = spread_files(files.select("shard_id", "exported_at", "body"))
-    parsed = parse_catalog_files(source).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = kept(parse_catalog_files(source).drop("body"), "parsed-files")
     sizes = parsed.select("shard_id", "exported_at", F.coalesce(F.size(_ENTRIES), F.lit(0)).alias("_pairs"))
     offsets = running_offset(sizes, ["exported_at", "shard_id"], "_offset", weight="_pairs").select(
         "shard_id", "_offset"
