@@ -369,7 +369,10 @@ def players_by_price_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def peak_ccu_merge(spark: SparkSession, root: str) -> DataFrame:
-    return ccu.peak_ccu_merge(_star(spark, root)["fact_game_statistics"], _samples(spark, root))
+    """Load the game fact, then raise its peaks to what the live samples show."""
+    wh = refresh.Warehouse(spark, work_folder(spark, "warehouse"))
+    refresh.truncate_reload(wh, "fact_game_statistics", _star(spark, root)["fact_game_statistics"], "catalog")
+    return refresh.merge_observed_peaks(wh, _samples(spark, root), "samples")
 
 
 # jobs that write

@@ -21,10 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludostat.operators.quality import integrity_report
-from ludostat.plans import catalog, enrichment, star, views
+from ludostat.plans import catalog, ccu, enrichment, star, views
 from ludostat.schemas import DEPENDENTS, FOREIGN_KEYS, LOAD_ORDER, WAREHOUSE_LAYOUT
 from ludostat.sources import store_api
-from ludostat.sources.files import is_committed, list_folders, new_folder, write_table
+from ludostat.sources.files import (
+    bucket_of,
+    buckets_of_path,
+    buckets_path,
+    is_committed,
+    kept,
+    list_folders,
+    new_folder,
+    write_buckets,
+    write_table,
+)
 from ludostat.sources.keyed_json import catalog_quarantine
 from ludostat.sources.one_file import CatalogFileError
 
@@ -36,6 +46,10 @@ VIEW_BUILDERS = {
 }
 
 
+# Live player counts change the game fact between loads, so it is stored in buckets of game_id.
+FACT_BUCKETS = 16
+
+
 class IntegrityError(RuntimeError):
     """A staged warehouse failed its checks; nothing was published."""
 
@@ -216,6 +230,16 @@ def integrity_gate(wh: Warehouse, run_id: str) -> DataFrame:
     return report
 
 
+def _load(wh: Warehouse, table: str, df: DataFrame) -> str:
+    """Write a table's rows to a new folder; the path to read them from."""
+    parent = f"{wh.root}/tables/{table}"
+    if table == "fact_game_statistics" and (buckets := write_buckets(df, parent, "game_id", FACT_BUCKETS)):
+        return buckets_path(parent, buckets)
+    folder = new_folder(parent, "attempt")
+    write_table(df, folder)
+    return folder
+
+
 def warehouse_reload(wh: Warehouse, run_id: str, continue_on_error: bool = False) -> DataFrame:
     """Load the eight staged tables of a run and publish them as one switch.
 
@@ -244,9 +268,8 @@ def warehouse_reload(wh: Warehouse, run_id: str, continue_on_error: bool = False
     for order, t in enumerate(LOAD_ORDER, start=1):
         status, df = checked[t]
         if status == "loaded":
-            folder = new_folder(f"{wh.root}/tables/{t}", "attempt")
             try:
-                write_table(df, folder)
+                folder = _load(wh, t, df)
                 entries.append((t, order, folder, status, wh.spark.read.parquet(folder).count()))
                 continue
             except Exception:
@@ -339,9 +362,7 @@ def truncate_reload(wh: Warehouse, table: str, df: DataFrame, version: str) -> D
     The new rows are written and conformed first; only then is a manifest committed
     that points at them, so a failed insert leaves the earlier rows published.
     """
-    conformed = conform_schema(df, table)
-    folder = new_folder(f"{wh.root}/tables/{table}", "attempt")
-    write_table(conformed, folder)
+    folder = _load(wh, table, conform_schema(df, table))
     previous = {r["table_name"]: r for r in wh.manifest()}
     emptied = set(DEPENDENTS.get(table, []))
     entries = []
@@ -362,12 +383,21 @@ def truncate_reload(wh: Warehouse, table: str, df: DataFrame, version: str) -> D
 def merge_observed_peaks(wh: Warehouse, samples: DataFrame, version: str) -> DataFrame:
     """Raise each published game's peak_ccu to its highest valid live sample, as a switch.
 
-    Only the game fact is replaced (no table references it), so the other published
-    tables keep their folders; merging the same samples again changes nothing.
+    Only the buckets of the game fact that hold a game with a new peak are written; the others and
+    all other tables keep their files. Merging the same samples again writes nothing. Returns one
+    row per game with its peak before, the observed one and the new one.
     """
-    from ludostat.plans.ccu import peak_ccu_merge
-
-    fact = wh.current_tables()["fact_game_statistics"]
-    merged = peak_ccu_merge(fact, samples).select("game_id", F.col("peak_ccu").alias("_merged"))
-    updated = fact.join(merged, "game_id", "left").withColumn("peak_ccu", F.coalesce("_merged", "peak_ccu"))
-    return truncate_reload(wh, "fact_game_statistics", updated.drop("_merged"), version)
+    table = "fact_game_statistics"
+    previous = {r["table_name"]: r for r in wh.manifest()}
+    parent, folders = f"{wh.root}/tables/{table}", buckets_of_path(previous[table]["path"])
+    fact = wh.spark.read.parquet(previous[table]["path"])
+    merged = kept(ccu.peak_ccu_merge(fact, samples), "merged-peaks")
+    raised = merged.where("not peak_ccu <=> catalog_peak_ccu").select("game_id", F.col("peak_ccu").alias("_new"))
+    touched = [r[0] for r in raised.select(bucket_of("game_id", FACT_BUCKETS)).distinct().collect()]
+    if touched:
+        old = wh.spark.read.parquet(buckets_path(parent, {b: folders[b] for b in touched}))
+        new = old.join(raised, "game_id", "left").withColumn("peak_ccu", F.coalesce("_new", "peak_ccu")).drop("_new")
+        folders |= write_buckets(new.select(*old.columns), parent, "game_id", FACT_BUCKETS)
+    paths = {t: r["path"] for t, r in previous.items()} | {table: buckets_path(parent, folders) if folders else previous[table]["path"]}
+    wh.write_manifest(version, [(t, r["load_order"], paths[t], r["status"], r["row_count"]) for t, r in previous.items()])
+    return merged

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +117,32 @@ def write_table(df: DataFrame, folder: str) -> None:
     df.write.mode("errorifexists").parquet(folder)
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket, from 0, that a row's key belongs to in every table of so many buckets."""
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(buckets)).cast("int")
+
+
+def write_buckets(df: DataFrame, parent: str, key: str, buckets: int) -> dict[int, str]:
+    """Write ``df`` to a new folder under ``parent``, a sub-folder for each bucket of ``key`` that has rows."""
+    folder = new_folder(parent, "attempt")
+    dealt = df.withColumn("bucket", bucket_of(key, buckets)).repartition(buckets, "bucket")
+    dealt.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+    name = folder.rpartition("/")[2]
+    found = [sub for sub in list_folders(df.sparkSession, folder) if sub.startswith("bucket=")]
+    return {int(sub.partition("=")[2]): f"{name}/{sub}" for sub in found}
+
+
+def buckets_path(parent: str, buckets: dict[int, str]) -> str:
+    """One path that reads all the given sub-folders of ``parent``, whichever write each is from."""
+    return f"{parent}/{{{','.join(buckets[b] for b in sorted(buckets))}}}"
+
+
+def buckets_of_path(path: str) -> dict[int, str]:
+    """The sub-folders that ``buckets_path`` was given; none for the path of a plain folder."""
+    named = path.partition("{")[2].rstrip("}")
+    return {int(sub.rpartition("=")[2]): sub for sub in named.split(",") if sub}
+
+
 def kept(df: DataFrame, name: str) -> DataFrame:
     """Write what several steps need once, under the session's checkpoint folder, and go on from there.
 

@@ -73,21 +73,29 @@ def test_truncate_reload_repeats(spark, tmp_path):
     assert wh.current_tables()["dim_genres"].count() == 2
 
 
-def test_observed_peaks_update_the_published_fact(spark, tmp_path):
+def test_observed_peaks_rewrite_only_their_buckets(spark, tmp_path):
     from datetime import datetime
 
-    files, responses = _inputs(spark)
     wh = refresh.Warehouse(spark, str(tmp_path / "f"))
-    refresh.full_refresh(wh, files, responses, "v1", k=4)
+    layout = "game_id long, developer_id int, publisher_id int, date_id int, price double, achievements int, peak_ccu int, average_playtime_forever int, discount double"
+    rows = {g: (g, 1, None, 2, 9.5, 3, None if g == 7 else g, 4, 0.5) for g in range(1, 101)}
+    refresh.truncate_reload(wh, "fact_game_statistics", spark.createDataFrame(list(rows.values()), layout), "v1")
+
+    def files():
+        return set(wh.current_tables()["fact_game_statistics"].inputFiles())
+
     t = datetime(2026, 12, 1)
+    schema = "msg_id long, game_id long, sampled_at timestamp, received_at timestamp, players int, collector string"
     samples = spark.createDataFrame(
-        [(1, 30, t, t, 5000, "p"), (2, 10, t, t, 100, "p"), (3, 99, t, t, 9, "p")],
-        "msg_id long, game_id long, sampled_at timestamp, received_at timestamp, players int, collector string",
+        [(1, 30, t, t, 5000, "p"), (2, 10, t, t, 9, "p"), (3, 999, t, t, 9, "p"), (4, 7, t, t, 0, "p"), (5, 50, t, t, -1, "p")], schema
     )
-    refresh.merge_observed_peaks(wh, samples, "v2")
-    peaks = {r["game_id"]: r["peak_ccu"] for r in wh.current_tables()["fact_game_statistics"].collect()}
-    assert peaks[30] == 5000 and peaks[10] == 500 and 99 not in peaks
+    before = files()
+    merged = {r["game_id"]: tuple(r)[1:] for r in refresh.merge_observed_peaks(wh, samples, "v2").collect()}
+    assert len(merged) == 100 and merged[30] == (30, 5000, 5000) and merged[10] == (10, 9, 10) and merged[7] == (None, 0, 0) and merged[50] == (50, None, 50)
+    after = files()
+    # Two games have a new peak, so at most two buckets are new and all others keep their files.
+    assert len(before) > 8 and 1 <= len(after - before) <= 2 and len(before & after) == len(before) - len(after - before)
+    expected = rows | {g: rows[g][:6] + (peak,) + rows[g][7:] for g, peak in ((30, 5000), (7, 0))}
+    assert {r["game_id"]: tuple(r) for r in wh.current_tables()["fact_game_statistics"].collect()} == expected
     refresh.merge_observed_peaks(wh, samples, "v3")
-    again = {r["game_id"]: r["peak_ccu"] for r in wh.current_tables()["fact_game_statistics"].collect()}
-    assert again == peaks
-    assert wh.current_tables()["bridge_game_genres"].count() == 7
+    assert files() == after and wh.manifest_versions() == ["v1", "v2", "v3"]
