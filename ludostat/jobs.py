@@ -65,9 +65,9 @@ def warehouse(spark: SparkSession, root: str, k: int = enrichment.DEFAULT_K) ->
 
 def scan_keyed_json(spark: SparkSession, root: str) -> DataFrame:
     """All records of the readable files; the unreadable ones go to a quarantine table."""
-    shards = _shards(spark, root)
-    _written(keyed_json.unreadable_files(shards), "unreadable_files")
-    return keyed_json.scan_keyed_json(shards)
+    parsed = keyed_json.parsed_files(_shards(spark, root))
+    _written(keyed_json.rejected(parsed).where("reason = 'bad_json'"), "unreadable_files")
+    return keyed_json.numbered_records(parsed)
 
 
 def game_key_column(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,10 @@ def mean_completion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_achievements(spark: SparkSession, root: str) -> DataFrame:
-    return _written(warehouse(spark, root)["fact_achievements"], "fact_achievements")
+    """The achievement fact, from the raw calls of the most played games, which are stored first."""
+    top = top_k_games(spark, root).select("game_id")
+    used = _written(read_table(spark, root, "store_responses").join(F.broadcast(top), "game_id", "left_semi"), "raw_responses")
+    return _written(enrichment.mean_completion(enrichment.final_response(used)), "fact_achievements")
 
 
 def enrichment_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +255,11 @@ def warehouse_integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.layout_rows(spark, warehouse(spark, root))
+    """Store the eight tables in a database of their own under the declared layout; the columns as stored."""
+    database = f"ludostat_{uuid.uuid4().hex}"
+    refresh.create_tables(spark, database, f"{work_folder(spark, 'database')}")
+    refresh.fill_tables(spark, database, warehouse(spark, root))
+    return refresh.layout_rows(spark, database)
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ludostat.functions.dates import parse_release_date
 from ludostat.functions.json_values import accept_repeated_keys, clean_list_field, is_missing_field, scalar_field
 from ludostat.functions.numbers import text_to_double, text_to_int
-from ludostat.sources.keyed_json import scan_keyed_json, with_game_key
+from ludostat.sources.keyed_json import numbered_records, parsed_files, with_game_key
 
 # Scalar catalog fields that the cleaning reads, in the order they are reported.
 SCALAR_FIELDS = [
@@ -39,8 +39,11 @@ _V = "_v"
 
 def latest_game_versions(files: DataFrame) -> DataFrame:
     """One row per valid game id: the occurrence with the greatest src_pos, and a count."""
-    keyed = with_game_key(scan_keyed_json(files)).filter("key_ok")
-    return versions_by_game(keyed)
+    return latest_of_parsed(parsed_files(files))
+
+
+def latest_of_parsed(parsed: DataFrame) -> DataFrame:
+    return versions_by_game(with_game_key(numbered_records(parsed)).filter("key_ok"))
 
 
 def versions_by_game(keyed: DataFrame) -> DataFrame:

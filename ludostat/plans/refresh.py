@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ludostat.operators.quality import integrity_report
 from ludostat.plans import catalog, ccu, enrichment, star, views
 from ludostat.schemas import DEPENDENTS, FOREIGN_KEYS, LOAD_ORDER, WAREHOUSE_LAYOUT
-from ludostat.sources import store_api
+from ludostat.sources import keyed_json, store_api
 from ludostat.sources.files import (
     bucket_of,
     buckets_of_path,
@@ -35,7 +35,6 @@ from ludostat.sources.files import (
     write_buckets,
     write_table,
 )
-from ludostat.sources.keyed_json import catalog_quarantine
 from ludostat.sources.one_file import CatalogFileError
 
 VIEW_BUILDERS = {
@@ -151,12 +150,30 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in layout])
 
 
-def layout_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, ordinal, column_name, data_type) of each conformed table, as stored."""
+def create_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Create the database and each warehouse table that it lacks, with the declared layout."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    for table, layout in WAREHOUSE_LAYOUT.items():
+        columns = ", ".join(f"{c} {t}" for c, t in layout)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet LOCATION '{location}/{table}'")
+
+
+def fill_tables(spark: SparkSession, database: str, tables: dict[str, DataFrame]) -> None:
+    """Append each table's rows to its stored table, by column name.
+
+    All values are checked against the declared types before the first row is written.
+    """
+    fitting = {table: conform_schema(tables[table], table) for table in LOAD_ORDER}
+    for table, df in fitting.items():
+        columns = spark.table(f"{database}.{table}").columns
+        df.select(*columns).write.insertInto(f"{database}.{table}")
+
+
+def layout_rows(spark: SparkSession, database: str) -> DataFrame:
+    """(table_name, ordinal, column_name, data_type) of every column of the stored warehouse tables."""
     rows = []
     for table in LOAD_ORDER:
-        df = conform_schema(tables[table], table)
-        for i, f in enumerate(df.schema.fields, start=1):
+        for i, f in enumerate(spark.table(f"{database}.{table}").schema.fields, start=1):
             rows.append((table, i, f.name, f.dataType.simpleString()))
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
 
@@ -164,15 +181,19 @@ def layout_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 STAR_AND_QUARANTINE = star.STAR_TABLES + ["catalog_quarantine"]
 
 
-def catalog_star_build(wh: Warehouse, files: DataFrame, run_id: str) -> DataFrame:
+def catalog_star_build(
+    wh: Warehouse, files: DataFrame, run_id: str, parse: Callable[[DataFrame], DataFrame] = keyed_json.parsed_files
+) -> DataFrame:
     """Stage the seven star tables (and the scan's quarantine) of a run; row counts.
 
-    A table already committed for this run is reused, so a stopped build resumes.
+    A table already committed for this run is reused, so a stopped build resumes. ``parse`` reads
+    the files' bodies, once for all tables.
     """
     missing = [t for t in STAR_AND_QUARANTINE if wh.staged_folder(run_id, t) is None]
     if missing:
-        tables = star.build_star(catalog.clean_catalog(files))
-        tables["catalog_quarantine"] = catalog_quarantine(files)
+        parsed = parse(files)
+        tables = star.build_star(catalog.clean_versions(catalog.latest_of_parsed(parsed)))
+        tables["catalog_quarantine"] = keyed_json.rejected(parsed)
         for t in STAR_AND_QUARANTINE:
             if t in missing:
                 wh.stage(run_id, t, tables[t])
@@ -315,6 +336,7 @@ def full_refresh(
     run_id: str,
     k: int = enrichment.DEFAULT_K,
     stop_after: str | None = None,
+    parse: Callable[[DataFrame], DataFrame] = keyed_json.parsed_files,
 ) -> DataFrame:
     """The daily refresh as one entry point; returns the reload report.
 
@@ -323,7 +345,7 @@ def full_refresh(
     ``stop_after`` ends the run after the named stage (for staged operation).
     """
     if run_id not in wh.manifest_versions():
-        catalog_star_build(wh, files, run_id)
+        catalog_star_build(wh, files, run_id, parse)
         if stop_after == "catalog_star_build":
             return _report(wh, run_id)
         achievement_enrichment(wh, responses, run_id, k)
@@ -337,6 +359,17 @@ def full_refresh(
     return _report(wh, run_id)
 
 
+def refresh_changed_files(
+    wh: Warehouse, files: DataFrame, responses: DataFrame, run_id: str, k: int = enrichment.DEFAULT_K
+) -> DataFrame:
+    """The daily refresh over the files present now, parsing only contents that are new to this warehouse.
+
+    Tables and views equal those of ``full_refresh`` over the same files: a game whose newest record
+    is gone shows the one before, and a game without any is gone.
+    """
+    return full_refresh(wh, files, responses, run_id, k, parse=lambda rows: keyed_json.parsed_by_content(rows, f"{wh.root}/parsed"))
+
+
 def refresh_with_live_lookups(
     wh: Warehouse,
     files: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludostat.operators.numbering import dense_number, dense_number_by_position
-from ludostat.sources.files import kept
+from ludostat.sources.files import is_committed, kept, list_folders, new_folder, write_table
 
 STAR_TABLES = [
     "dim_games",
@@ -142,6 +142,27 @@ def extend_first_seen_dimension(
     return stored.select(F.col(id_col).cast("int").alias(id_col), name_col).unionByName(added)
 
 
+def merge_into_dimension(folder: str, clean: DataFrame, value: str, id_col: str, name_col: str) -> DataFrame:
+    """Add the catalog's new names to the dimension stored in ``folder``, which may not exist yet; all its rows.
+
+    Only the new rows are written, as one commit, so ids never change and a repeated or stopped
+    merge adds each name once.
+    """
+    spark = clean.sparkSession
+
+    def stored() -> DataFrame:
+        commits = [f"{folder}/{name}" for name in list_folders(spark, folder) if is_committed(spark, f"{folder}/{name}")]
+        schema = f"{id_col} int, `{name_col}` string"
+        return spark.read.schema(schema).parquet(*commits) if commits else spark.createDataFrame([], schema)
+
+    before = stored()
+    merged = extend_first_seen_dimension(before, clean, value, id_col, name_col)
+    added = kept(merged.join(before.select(id_col), id_col, "left_anti"), "new-names")
+    if not added.isEmpty():
+        write_table(added, new_folder(folder, "names"))
+    return stored()
+
+
 # Reference SQL (DuckDB) over the raw catalog_shards table, used to test the star schema.
 def _clean_core_sql() -> str:
     from ludostat.plans.catalog import CLEAN_CORE_SQL

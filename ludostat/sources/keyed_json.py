@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ludostat.functions.json_values import accept_repeated_keys
 from ludostat.operators.numbering import running_offset
-from ludostat.sources.files import kept
+from ludostat.sources.files import is_committed, kept, list_folders, new_folder, write_table
 
 _ENTRIES = "_entries"
 
@@ -47,17 +47,6 @@ def parse_catalog_files(files: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """Quarantine rows for files whose body is not one valid JSON object."""
-    parsed = parse_catalog_files(files)
-    return parsed.filter(~F.col("readable")).select(
-        "shard_id",
-        "file_name",
-        F.lit("bad_json").alias("reason"),
-        F.lit(None).cast("string").alias("record_key"),
-    )
-
-
 def spread_files(files: DataFrame) -> DataFrame:
     """Spread file rows over at least as many tasks as the session's shuffle width.
 
@@ -72,16 +61,41 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(width, "shard_id")
 
 
+def parsed_files(files: DataFrame) -> DataFrame:
+    """Every file parsed once and stored: shard_id, file_name, exported_at, readable and its entries."""
+    return kept(parse_catalog_files(spread_files(files.select("shard_id", "file_name", "exported_at", "body"))).drop("body"), "parsed-files")
+
+
+def parsed_by_content(files: DataFrame, folder: str) -> DataFrame:
+    """What ``parsed_files`` returns, parsing only files whose content no earlier call has seen.
+
+    Parsed contents are stored in ``folder`` under their SHA-256, so a file that comes back, moves or is
+    copied is not parsed again, and one with new content under its old name is.
+    """
+    spark = files.sparkSession
+    listed = files.withColumn("digest", F.sha2(F.col("body").cast("binary"), 256))
+    earlier = [f"{folder}/{name}" for name in list_folders(spark, folder) if is_committed(spark, f"{folder}/{name}")]
+    new = listed.select("digest", "body", "shard_id").dropDuplicates(["digest"])
+    if earlier:
+        new = new.join(spark.read.parquet(*earlier).select("digest"), "digest", "left_anti")
+    latest = new_folder(folder, "parsed")
+    write_table(parse_catalog_files(spread_files(new)).select("digest", "readable", _ENTRIES), latest)
+    known = spark.read.parquet(*earlier, latest)
+    return listed.select("shard_id", "file_name", "exported_at", "digest").join(known, "digest").drop("digest")
+
+
 def scan_keyed_json(files: DataFrame) -> DataFrame:
-    """One row per (file, key) pair of every readable file, in file order.
+    """One row per (file, key) pair of every readable file, in file order."""
+    return numbered_records(parsed_files(files))
+
+
+def numbered_records(parsed: DataFrame) -> DataFrame:
+    """One row per entry of parsed files, in file order.
 
     ``pos`` is the 1-based place of the pair in its body; ``src_pos`` numbers all rows
     1..n by (exported_at, shard_id, pos). Files are numbered first (one row per file,
     weighted by its pair count), so records themselves are never globally sorted.
-    Bodies are parsed once: the parsed files are kept for the numbering and the explode.
     """
-    source = spread_files(files.select("shard_id", "exported_at", "body"))
-    parsed = kept(parse_catalog_files(source).drop("body"), "parsed-files")
     sizes = parsed.select("shard_id", "exported_at", F.coalesce(F.size(_ENTRIES), F.lit(0)).alias("_pairs"))
     offsets = running_offset(sizes, ["exported_at", "shard_id"], "_offset", weight="_pairs").select(
         "shard_id", "_offset"
@@ -107,20 +121,26 @@ def with_game_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("game_id", gid).withColumn("key_ok", F.col("game_id").isNotNull())
 
 
-def bad_key_records(files: DataFrame) -> DataFrame:
-    """Quarantine rows for records of readable files whose key is not a plain integer."""
-    keyed = with_game_key(scan_keyed_json(files))
-    names = files.select("shard_id", "file_name")
-    return (
-        keyed.filter(~F.col("key_ok"))
-        .join(names, "shard_id")
-        .select("shard_id", "file_name", F.lit("bad_key").alias("reason"), "record_key")
-    )
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """Quarantine rows for files whose body is not one valid JSON object."""
+    return _unreadable(parse_catalog_files(files))
+
+
+def _unreadable(parsed: DataFrame) -> DataFrame:
+    reason, key = F.lit("bad_json").alias("reason"), F.lit(None).cast("string").alias("record_key")
+    return parsed.filter(~F.col("readable")).select("shard_id", "file_name", reason, key)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Everything that parsed files lose to quarantine: unreadable files and records with bad keys."""
+    keys = parsed.select("shard_id", "file_name", F.explode(_ENTRIES).alias("_kv")).select("*", F.col("_kv.key").alias("record_key"))
+    bad = with_game_key(keys).filter(~F.col("key_ok"))
+    return _unreadable(parsed).unionByName(bad.select("shard_id", "file_name", F.lit("bad_key").alias("reason"), "record_key"))
 
 
 def catalog_quarantine(files: DataFrame) -> DataFrame:
     """Everything the catalog scan rejects: unreadable files and records with bad keys."""
-    return unreadable_files(files).unionByName(bad_key_records(files))
+    return rejected(parsed_files(files))
 
 
 # Reference SQL (DuckDB) over the raw catalog_shards table, used to test the scan above.
