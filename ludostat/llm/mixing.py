@@ -26,6 +26,8 @@ FEATURES = 1 << 12
 LABELLED = 10_000
 # The fit ends when every domain's total is this close to its target, relative to it.
 TOLERANCE = 1e-3
+# How far the total may exceed the smallest possible one.
+ROOM = 1.02
 MOST_STEPS = 200
 
 
@@ -66,19 +68,21 @@ def with_posteriors(docs: DataFrame, model: PipelineModel | str | None) -> tuple
 
 
 def _rate(errors: list[list[float]]) -> Column:
-    """A document's rate after gradient steps along ``errors``, from 1 and never below 0."""
+    """A document's rate after gradient steps along ``errors``, from 1 and never below it: no document is lost."""
     if not errors:
         return F.lit(1.0)
     steps = F.array(*[F.array(*map(F.lit, e)) for e in errors])
     along = lambda e: sum((F.col("posterior")[d] * e[d] for d in range(len(errors[0]))), F.lit(0.0))
-    return F.aggregate(steps, F.lit(1.0), lambda rate, e: F.greatest(F.lit(0.0), rate - along(e)))
+    return F.aggregate(steps, F.lit(1.0), lambda rate, e: F.greatest(F.lit(1.0), rate - along(e)))
 
 
 def fitted_steps(memberships: DataFrame, domains: list[str], targets: dict[str, float]) -> list[list[float]]:
     """The gradient steps that bring expected totals of ``memberships(n_tokens, posterior)`` to the targets.
 
-    The total is the smallest at which no domain has to shrink, so every document stays.
-    Targets of domains without any tokens are shared out among the others.
+    The total is a little above the smallest at which no domain has to shrink, since documents that
+    are repeated for one domain also add to others. A domain without a target keeps its present share,
+    and targets of domains without any tokens are shared out among the others. Where the targets
+    cannot be met, the fit ends as soon as a step brings the totals no closer.
     """
     k = range(len(domains))
     part = lambda d: F.col("posterior")[d]
@@ -87,17 +91,20 @@ def fitted_steps(memberships: DataFrame, domains: list[str], targets: dict[str,
         *[F.sum(F.col("n_tokens") * part(a) * part(b)) for a in k for b in k],
     ).first()
     have = np.array([x or 0.0 for x in sums[: len(domains)]])
-    wanted = np.array([targets.get(d, 0.0) for d in domains]) * (have > 0)
+    targeted = np.array([d in targets for d in domains]) & (have > 0)
+    wanted = np.array([targets.get(d, 0.0) for d in domains]) * targeted
     if not wanted.sum():
         return []
-    wanted = wanted / wanted.sum()
-    wanted *= (have[wanted > 0] / wanted[wanted > 0]).max()
+    wanted = np.where(targeted, wanted / wanted.sum() * have[targeted].sum(), have)
+    wanted *= ROOM * (have[wanted > 0] / wanted[wanted > 0]).max()
     scale = np.where(have > 0, have, 1.0)
     curve = np.array(sums[len(domains) :], float).reshape(len(domains), -1) / np.sqrt(np.outer(scale, scale))
     pace = 1 / max(np.linalg.eigvalsh(curve).max(), 1e-12)
     steps: list[list[float]] = []
-    now = have
-    while len(steps) < MOST_STEPS and (np.abs(now - wanted) > TOLERANCE * np.maximum(wanted, 1e-3 * wanted.sum())).any():
+    now, before = have, np.inf
+    off = lambda: (np.abs(now - wanted) / np.maximum(wanted, 1e-3 * wanted.sum())).max()
+    while len(steps) < MOST_STEPS and TOLERANCE < off() < 0.99 * before:
+        before = off()
         steps.append((pace * (now - wanted) / scale).tolist())
         now = np.array(memberships.select("n_tokens", "posterior", _rate(steps).alias("rate")).agg(
             *[F.sum(F.col("n_tokens") * F.col("rate") * part(d)) for d in k]
