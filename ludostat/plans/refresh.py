@@ -163,7 +163,7 @@ def fill_tables(spark: SparkSession, database: str, tables: dict[str, DataFrame]
 
     All values are checked against the declared types before the first row is written.
     """
-    fitting = {table: conform_schema(tables[table], table) for table in LOAD_ORDER}
+    fitting = {table: conform_schema(kept(tables[table], table), table) for table in LOAD_ORDER}
     for table, df in fitting.items():
         columns = spark.table(f"{database}.{table}").columns
         df.select(*columns).write.insertInto(f"{database}.{table}")
