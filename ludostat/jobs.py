@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ludostat.operators import profile, quality
 from ludostat.operators.numbering import ensure_checkpoint_dir
-from ludostat.plans import agreement, analysis, catalog, ccu, enrichment, reduced, refresh, served_views, star, trends, views
+from ludostat.plans import active_games, agreement, analysis, catalog, ccu, enrichment, reduced, refresh, repair, served_views, star, trends, views
 from ludostat.schemas import LOAD_ORDER
-from ludostat.sources import catalog_files, csv_text, files, keyed_json, one_file
+from ludostat.sources import catalog_files, csv_repair, csv_text, files, keyed_json, one_file
 from ludostat.sources.tables import read_table
 
 
@@ -226,9 +226,19 @@ def price_band_players(spark: SparkSession, root: str) -> DataFrame:
     return analysis.price_band_players(_star(spark, root)["fact_game_statistics"])
 
 
+def _stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {t: read_table(spark, root, f"stored_{t}") for t in LOAD_ORDER}
+
+
 def stored_warehouse_views(spark: SparkSession, root: str) -> DataFrame:
     """The four analytical views over the tables of a stored warehouse."""
-    return views.analytical_views({t: read_table(spark, root, f"stored_{t}") for t in LOAD_ORDER})
+    return views.analytical_views(_stored(spark, root))
+
+
+def warehouse_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Repair a stored warehouse, check it and publish it; each game's references after the repair."""
+    wh = refresh.Warehouse(spark, work_folder(spark, "warehouse"))
+    return repair.repair_warehouse(wh, _stored(spark, root), "repair")
 
 
 # integrity checks
@@ -281,9 +291,19 @@ def check_csv_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_catalog_import(spark: SparkSession, root: str) -> DataFrame:
     """Store the typed records and, as a table of its own, what the import sets aside."""
-    exports = read_table(spark, root, "csv_exports")
-    _written(csv_text.csv_catalog_quarantine(exports), "csv_quarantine")
-    return _written(csv_text.csv_catalog_import(exports), "csv_catalog")
+    records = _written(csv_text.csv_catalog_records(read_table(spark, root, "csv_exports")), "csv_records")
+    _written(csv_text.set_aside(records), "csv_quarantine")
+    return _written(csv_text.imported(records), "csv_catalog")
+
+
+def csv_record_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Store the typed import with the shifted records that could be recovered; every shifted record."""
+    rows = _written(csv_text.scan_csv(read_table(spark, root, "csv_exports")), "csv_fields")
+    repairs = _written(csv_repair.repaired_records(rows), "csv_repairs")
+    records, recovered = csv_text.typed_records(rows), repairs.where("repaired")
+    _written(csv_text.set_aside(records).join(recovered, ["file_id", "record_no"], "left_anti"), "csv_quarantine")
+    _written(csv_text.imported(records).unionByName(recovered.drop("repaired")), "csv_catalog")
+    return repairs
 
 
 def csv_json_agreement(spark: SparkSession, root: str) -> DataFrame:
@@ -358,6 +378,13 @@ def approx_daily_active_games(spark: SparkSession, root: str) -> DataFrame:
     return ccu.daily_active_games(_samples(spark, root))
 
 
+def active_games_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Summarize all samples by day, then count each period's games from the summaries."""
+    folder = work_folder(spark, "active-games")
+    active_games.add_samples(_samples(spark, root), folder)
+    return active_games.active_games(active_games.daily_summaries(spark, folder))
+
+
 def approx_ccu_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return ccu.ccu_percentiles(_samples(spark, root))
 

@@ -80,7 +80,7 @@ def check_csv_alignment(files: DataFrame) -> DataFrame:
 
 def _by_name(name: str) -> Column:
     pos = F.array_position(F.col("header"), name)
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
 def _text(name: str) -> Column:
@@ -92,15 +92,23 @@ def _split_list(cell: Column) -> Column:
     return F.when(cell.isNotNull() & (cell != ""), F.split(cell, ",", -1))
 
 
+def game_key(text: Column) -> Column:
+    """A plain non-negative integer that fits 64 bits; anything else gives null."""
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
+
+
 def csv_catalog_records(files: DataFrame) -> DataFrame:
-    """Aligned records typed like the cleaned catalog, plus quarantine flags.
+    """The files' records typed like the cleaned catalog, plus quarantine flags."""
+    return typed_records(scan_csv(files))
+
+
+def typed_records(rows: DataFrame) -> DataFrame:
+    """Records as ``scan_csv`` gives them, typed like the cleaned catalog.
 
     Adds ``aligned`` (field count equals the header's) and ``key_ok`` (AppID is a
     plain non-negative integer that fits 64 bits).
     """
-    rows = scan_csv(files)
-    app = _by_name("AppID")
-    gid = F.when(app.rlike(r"^[0-9]+\z"), app.try_cast("long"))
+    gid = game_key(_by_name("AppID"))
     return rows.select(
         "file_id",
         "record_no",
@@ -128,14 +136,22 @@ CSV_CATALOG_COLUMNS = [
 ]
 
 
+def imported(records: DataFrame) -> DataFrame:
+    """The typed records that belong in the catalog."""
+    return records.filter(F.col("aligned") & F.col("key_ok")).select(*CSV_CATALOG_COLUMNS)
+
+
+def set_aside(records: DataFrame) -> DataFrame:
+    """The typed records that do not, with the reason."""
+    reason = F.when(~F.col("aligned"), F.lit("field_count")).otherwise(F.lit("bad_app_id"))
+    return records.filter(~(F.col("aligned") & F.col("key_ok"))).select("file_id", "record_no", reason.alias("reason"))
+
+
 def csv_catalog_import(files: DataFrame) -> DataFrame:
     """Typed catalog rows from the CSV export; shifted records and bad AppIDs are left out."""
-    recs = csv_catalog_records(files)
-    return recs.filter(F.col("aligned") & F.col("key_ok")).select(*CSV_CATALOG_COLUMNS)
+    return imported(csv_catalog_records(files))
 
 
 def csv_catalog_quarantine(files: DataFrame) -> DataFrame:
     """The records set aside by the import, with the reason."""
-    recs = csv_catalog_records(files)
-    reason = F.when(~F.col("aligned"), F.lit("field_count")).otherwise(F.lit("bad_app_id"))
-    return recs.filter(~(F.col("aligned") & F.col("key_ok"))).select("file_id", "record_no", reason.alias("reason"))
+    return set_aside(csv_catalog_records(files))

@@ -3,10 +3,9 @@
 Catalog files land as Parquet rows (shard_id, file_name, exported_at, body) in a
 folder. Each micro-batch parses its files, sets aside unreadable files and bad keys,
 keeps each game's best record of the batch (greatest exported_at, then shard_id,
-then position), and writes those candidates into a folder named after the batch
-id. The games table is the best candidate of every game over all batches, so the
-result does not depend on the order in which files arrive, an older file never
-replaces a newer version, and a replayed batch (found committed) writes nothing.
+then position), and merges those candidates into the stored games table, which has
+one row per game. The result does not depend on the order in which files arrive, and an
+older file never replaces a newer version.
 """
 
 from __future__ import annotations
@@ -19,13 +18,16 @@ from ludostat.functions.json_values import scalar_field
 from ludostat.functions.numbers import text_to_double, text_to_int
 from ludostat.sources.files import is_committed
 from ludostat.sources.keyed_json import parse_catalog_files, with_game_key
+from ludostat.streaming.newest_rows import merge_batch, newest_rows
 
 SHARD_SCHEMA = "shard_id long, file_name string, exported_at timestamp, body string"
+GAMES_SCHEMA = (
+    "game_id long, name string, price double, discount int, peak_ccu int, shard_id long, exported_at timestamp, pos int"
+)
 
 
-def _order():
-    """Newest first: the later export, then the greater shard id, then the later position."""
-    return F.struct("exported_at", "shard_id", "pos")
+# What makes a record newer: the later export, then the greater shard id, then the later position.
+NEWEST = ["exported_at", "shard_id", "pos"]
 
 
 def batch_candidates(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +53,7 @@ def batch_candidates(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     best = (
         keyed.filter("key_ok")
         .groupBy("game_id")
-        .agg(F.max_by(F.struct("exported_at", "shard_id", "pos", "record"), _order()).alias("_b"))
+        .agg(F.max_by(F.struct("exported_at", "shard_id", "pos", "record"), F.struct(*NEWEST)).alias("_b"))
         .select("game_id", "_b.*")
         .withColumn("_v", F.try_parse_json("record"))
         .select(
@@ -70,14 +72,11 @@ def batch_candidates(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _batch_writer(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{root}/candidates/batch_id={batch_id}"
-        if is_committed(batch.sparkSession, target):
-            return
         best, quarantine = batch_candidates(batch)
         set_aside = f"{root}/quarantine/batch_id={batch_id}"
         if not is_committed(batch.sparkSession, set_aside):
             quarantine.write.mode("append").parquet(set_aside)
-        best.write.mode("append").parquet(target)
+        merge_batch(best, f"{root}/games", batch_id, "game_id", NEWEST)
 
     return write
 
@@ -99,10 +98,9 @@ def start_catalog_upsert(
 
 
 def current_games(spark: SparkSession, state_root: str) -> DataFrame:
-    """The games table: each game's best candidate across all batches."""
-    cands = spark.read.parquet(f"{state_root.rstrip('/')}/candidates")
-    best = F.max_by(F.struct("name", "price", "discount", "peak_ccu", "shard_id", "exported_at"), _order())
-    return cands.groupBy("game_id").agg(best.alias("_b")).select("game_id", "_b.*")
+    """The games table as the last finished batch left it."""
+    games = newest_rows(spark, f"{state_root.rstrip('/')}/games")
+    return (spark.createDataFrame([], GAMES_SCHEMA) if games is None else games).drop("pos")
 
 
 def run_catalog_upsert(spark: SparkSession, landing: str, state_root: str, files_per_batch: int = 1) -> DataFrame:

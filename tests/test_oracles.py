@@ -6,7 +6,7 @@ import pytest
 
 from ludostat import jobs
 from ludostat.operators import quality
-from ludostat.plans import analysis, catalog, ccu, enrichment, star, trends, views
+from ludostat.plans import analysis, catalog, ccu, enrichment, repair, star, trends, views
 from ludostat.schemas import LOAD_ORDER
 from ludostat.sources import keyed_json
 from oracle import same_rows
@@ -62,6 +62,7 @@ CASES = [
     (jobs.genre_player_trend, trends.GENRE_PLAYER_TREND_SQL, ["catalog_shards", "ccu_samples"]),
     (jobs.players_by_price_period, trends.PLAYERS_BY_PRICE_PERIOD_SQL, ["catalog_shards", "ccu_samples"]),
     (jobs.stored_warehouse_views, views.ANALYTICAL_VIEWS_SQL, [f"stored_{t}" for t in LOAD_ORDER]),
+    (jobs.warehouse_repair, repair.REPAIRED_REFERENCES_SQL, [f"stored_{t}" for t in LOAD_ORDER]),
     (jobs.catalog_quarantine, keyed_json.CATALOG_QUARANTINE_SQL, ["catalog_shards"]),
     (jobs.orphan_references, ccu.ORPHAN_REFERENCES_SQL, ["catalog_shards", "store_responses", "ccu_samples"]),
 ]

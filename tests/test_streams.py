@@ -5,7 +5,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 from catalog_rows import SHARD_SCHEMA
-from ludostat.streaming import catalog_upsert, ccu_hourly
+from ludostat.streaming import catalog_upsert, ccu_hourly, current_players
 
 T0 = datetime(2026, 10, 1)
 
@@ -98,3 +98,21 @@ def test_catalog_upsert_keeps_newest_version(spark, tmp_path):
     assert got == {10: ("new", 3), 20: ("b3", 4)}
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{state}/quarantine").collect())
     assert reasons == ["bad_json", "bad_key"]
+    assert spark.read.parquet(f"{state}/games/*").count() > catalog_upsert.current_games(spark, state).count() == 2
+
+
+def test_current_players_survive_a_restart(spark, tmp_path):
+    rows = _samples()
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    games = spark.createDataFrame([(10, "a", 1.0), (20, "b", None), (99, "never sampled", 2.0)], "game_id long, name string, price double")
+    assert {r["players"] for r in current_players.current_players(games, state).collect()} == {None}
+    # The later half of the samples arrives first.
+    for i, part in enumerate([rows[len(rows) // 2 :], rows[: len(rows) // 2]]):
+        spark.createDataFrame(part, ccu_hourly.SAMPLE_SCHEMA).repartition(2).write.parquet(f"{landing}/p{i}")
+        current_players.start_current_players(spark, f"{landing}/*", state).awaitTermination()
+    got = {r["game_id"]: (r["players"], r["sampled_at"]) for r in current_players.current_players(games, state).collect()}
+    want = {99: (None, None)}
+    for game in (10, 20):
+        last = max((r for r in rows if r[1] == game and r[4] is not None and r[4] >= 0), key=lambda r: (r[2], r[0]))
+        want[game] = (last[4], last[2])
+    assert got == want
