@@ -8,50 +8,76 @@ from pyspark.sql import functions as F
 from ludostat.llm.storage import stored
 
 RATIO = 0.05
-# A line on fewer pages than this, but at least two, must be on more than SMALL_RATIO of them all.
-LEAST_PAGES = 5
-SMALL_RATIO = 0.5
+# How sure the count must be that a line's ratio is above the limit, in standard deviations.
+CERTAINTY = 2.0
+# A page with less than this part of its characters in lines of its own is a near copy of another.
+LEAST_OWN = 0.25
 # A page that would keep less than this part of its characters is a copied page, not a frame around a text.
 LEAST_LEFT = 0.1
 
 
+# A line's key is 48 bits of its hash, then its length, up to this.
+LONGEST = 0xFFFF
+
+
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    size = F.least(F.length(F.trim(line)), F.lit(LONGEST)).cast("long")
+    return F.xxhash64(F.trim(line)).bitwiseAND(F.lit(~LONGEST)).bitwiseOR(size)
+
+
+def _size(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(LONGEST))
+
+
+def _least_ratio(found: Column, total: Column) -> Column:
+    """The lower end of Wilson's interval for a ratio, which few pages leave wide and many narrow."""
+    part, square = found / total, F.lit(CERTAINTY**2) / total
+    return (part + square / 2 - CERTAINTY * F.sqrt((part * (1 - part) + square / 4) / total)) / (1 + square)
 
 
-def boilerplate_lines(docs: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+def _distinct_pages(docs: DataFrame) -> DataFrame:
+    """``host, page, lines``: the keys of each page's distinct lines; pages with the same lines are one, whatever their order."""
+    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    keys = F.array_sort(F.array_distinct(F.transform(lines, _key)))
+    pages = docs.where("host is not null and text is not null").select("host", keys.alias("lines"))
+    return pages.withColumn("page", F.xxhash64("host", "lines")).dropDuplicates(["host", "page"])
+
+
+def boilerplate_lines(docs: DataFrame, ratio: float = RATIO) -> DataFrame:
     """``host, boilerplate``: hashes of the lines found on more than ``ratio`` of a host's pages.
 
-    A line on fewer than ``least_pages`` pages needs two of them and more than ``SMALL_RATIO``
-    of the host's, so small hosts lose their menus too. Pages with the same lines
-    count as one, so copies of a page do not make its text boilerplate. A page counts once
-    for a line however often it repeats it. Blank lines never count.
+    Only pages with a text of their own are counted, so neither copies nor near copies of a page
+    make its text boilerplate. One rule serves hosts of all sizes: the ratio must be above the
+    limit with certainty, for which a few pages suffice where a host has few. A line counts once a
+    page however often the page repeats it; two pages alone prove nothing. Blank lines never count.
     """
-    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    pages = stored(
-        docs.where("host is not null and text is not null")
-        .select("host", F.array_sort(F.array_distinct(F.transform(lines, _key))).alias("lines"))
-        .distinct(),
-        "pages",
+    pages = stored(_distinct_pages(docs), "pages")
+    own = (
+        pages.select("host", "page", F.explode("lines").alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("pages"), F.min("page").alias("page"))
+        .where("pages = 1")
+        .groupBy("host", "page")
+        .agg(F.sum(_size(F.col("line"))).alias("own"))
     )
+    characters = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + _size(line))
+    counted = pages.join(own, ["host", "page"]).where(F.col("own") >= LEAST_OWN * characters)
     counts = (
-        pages.select("host", F.explode("lines").alias("line"))
+        counted.select("host", F.explode("lines").alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("pages"))
-        .where("pages >= 2")
+        .where("pages > 2")
     )
-    totals = pages.groupBy("host").agg(F.count("*").alias("total"))
+    totals = counted.groupBy("host").agg(F.count("*").alias("total"))
     return (
         counts.join(totals, "host")
-        .where(F.col("pages") > F.when(F.col("pages") >= least_pages, ratio).otherwise(max(ratio, SMALL_RATIO)) * F.col("total"))
+        .where(_least_ratio(F.col("pages"), F.col("total")) > ratio)
         .groupBy("host")
         .agg(F.collect_list("line").alias("boilerplate"))
     )
 
 
-def without_boilerplate(
-    docs: DataFrame, host: str = "source", ratio: float = RATIO, least_pages: int = LEAST_PAGES
-) -> DataFrame:
+def without_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, plus n_lines and n_dropped.
 
     At most ``1 / ratio`` times a page's mean number of lines can be boilerplate on one
@@ -62,7 +88,7 @@ def without_boilerplate(
     named n_lines or n_dropped are replaced; all others pass through.
     """
     found = stored(
-        boilerplate_lines(docs.select(F.col(host).cast("string").alias("host"), F.col("text").cast("string")), ratio, least_pages),
+        boilerplate_lines(docs.select(F.col(host).cast("string").alias("host"), F.col("text").cast("string")), ratio),
         "boilerplate",
     )
     row = docs.select(F.struct("*").alias("row"), F.col(host).cast("string").alias("host"), F.split("text", "\n").alias("lines"))

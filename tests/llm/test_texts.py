@@ -142,6 +142,35 @@ def test_copied_pages_keep_their_text(spark):
     assert got[30] == f"{story}\n0"
 
 
+def test_near_copies_keep_their_text(spark, words):
+    """Invented pages: copies that each change a fifth of the lines, among others with the same menu."""
+    lines = [words(k, 9) for k in range(20)]
+    copies = [[line if (k + i) % 5 else words(100 * i + k, 9) for k, line in enumerate(lines)] for i in range(10)]
+    others = [[words(10_000 + 10 * i + k, 9) for k in range(5)] for i in range(40)]
+    rows = [(i, "\n".join(["menu", *page]), None, "a") for i, page in enumerate(copies + others)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: "\n".join(page) for i, page in enumerate(copies + others)}
+
+
+@pytest.mark.parametrize("pages", [60, 400])
+def test_one_more_page_never_brings_a_line_back(spark, pages):
+    """Invented lines, the k-th on k pages of one host: from some k on, all are cut."""
+    rows = [(i, "\n".join([f"a text of its own {i} " * 20] + [f"line {k}" for k in range(60) if i < k]), None, "a") for i in range(pages)]
+    first = line_dedup.without_boilerplate(spark.createDataFrame(rows, DOCS)).where("doc_id = 0").first()["text"]
+    left = [k for k in range(60) if f"line {k}" in first.split("\n")]
+    assert left == list(range(1, len(left) + 1)) and 0.05 * pages <= left[-1] < 0.15 * pages
+
+
+def test_no_pages_and_long_pages(spark):
+    empty = spark.createDataFrame([], DOCS)
+    assert line_dedup.without_boilerplate(empty).isEmpty()
+    # Made up for the test: one page of 200,000 lines.
+    long = "\n".join(["menu", *map(str, range(200_000))])
+    rows = [(i, f"menu\npage {i}", None, "a") for i in range(5)] + [(5, long, None, "a")]
+    got = {r["doc_id"]: r["n_dropped"] for r in line_dedup.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == dict.fromkeys(range(6), 1)
+
+
 def test_small_sites_lose_their_menu(spark):
     rows = [(i, f"menu\npage {i}" + "\nshared" * (i < 2), None, "a") for i in range(4)] + [(4, "menu\nsingle page", None, "b")]
     got = {r["doc_id"]: r["text"] for r in line_dedup.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
