@@ -101,6 +101,16 @@ def test_catalog_upsert_keeps_newest_version(spark, tmp_path):
     assert spark.read.parquet(f"{state}/games/*").count() > catalog_upsert.current_games(spark, state).count() == 2
 
 
+def test_a_backlog_of_small_catalog_files_is_one_batch(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    files = [(i, f"{i}.json", T0 + timedelta(days=i), json.dumps({"10": {"name": f"v{i}"}, str(i): {}})) for i in range(20, 26)]
+    spark.createDataFrame([*files, (30, "empty.json", T0, "{}")], SHARD_SCHEMA).repartition(7).write.parquet(f"{landing}/p0")
+    got = {r["game_id"]: r["name"] for r in catalog_upsert.run_catalog_upsert(spark, f"{landing}/*", state).collect()}
+    assert got == {10: "v25"} | dict.fromkeys(range(20, 26), "Unknown")
+    assert len(list((tmp_path / "state" / "games").iterdir())) == 1
+    assert spark.read.parquet(f"{state}/quarantine").count() == 0
+
+
 def test_current_players_survive_a_restart(spark, tmp_path):
     rows = _samples()
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
