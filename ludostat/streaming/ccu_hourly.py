@@ -14,12 +14,13 @@ crash left without a commit marker repeat equal rows, which reading collapses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludostat.plans.ccu import is_late
 from ludostat.sources.files import is_committed, path_exists
+from ludostat.streaming.arriving_files import arriving_files
 
 SAMPLE_SCHEMA = (
     "msg_id long, game_id long, sampled_at timestamp, received_at timestamp, players int, collector string"
@@ -27,6 +28,9 @@ SAMPLE_SCHEMA = (
 # Three days of allowed lateness and an hour for files out of order.
 WATERMARK_DELAY = "73 hours"
 
+# The message ids of a batch are all remembered until the next, so a batch is kept small.
+BATCH_BYTES = 128 << 20
+
 
 def _counted():
     """A sample counts when its player count is real and it arrived at most 3 days late."""
@@ -34,10 +38,6 @@ def _counted():
     return F.coalesce(good_players & ~is_late(), F.lit(False))
 
 
-def _source(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(SAMPLE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-
-
 def first_deliveries(samples: DataFrame) -> DataFrame:
     """The samples that count, each message once."""
     return (
@@ -76,7 +76,7 @@ def _batch_writer(folder: str):
 
 
 def start_hourly_peaks(
-    spark: SparkSession, landing: str, state_root: str, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession, landing: str, state_root: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> list[StreamingQuery]:
     """Start the window and quarantine streams over the landing folder.
 
@@ -85,13 +85,13 @@ def start_hourly_peaks(
     """
     root = state_root.rstrip("/")
     windows = (
-        first_deliveries(_source(spark, landing, files_per_batch))
+        first_deliveries(arriving_files(spark, SAMPLE_SCHEMA, landing, BATCH_BYTES, files_per_batch))
         .writeStream.outputMode("append")
         .foreachBatch(_batch_writer(f"{root}/hour_totals"))
         .option("checkpointLocation", f"{root}/checkpoints/windows")
     )
     quarantine = (
-        _source(spark, landing, files_per_batch)
+        arriving_files(spark, SAMPLE_SCHEMA, landing, BATCH_BYTES, files_per_batch)
         .filter(~_counted())
         .writeStream.format("parquet")
         .option("path", f"{root}/quarantine")
@@ -107,10 +107,10 @@ def _totals(spark: SparkSession, state_root: str) -> DataFrame:
     return spark.read.parquet(f"{state_root.rstrip('/')}/hour_totals")
 
 
-def current_windows(spark: SparkSession, state_root: str) -> DataFrame:
-    """Every window with the samples received so far, the table's current contents."""
+def _windows(totals: DataFrame) -> DataFrame:
+    # Dealt out by window once, for both the repeated rows and the sums.
     return (
-        _totals(spark, state_root)
+        totals.repartition("game_id", "window_start")
         .distinct()
         .groupBy("game_id", "window_start", "window_end")
         .agg(
@@ -121,16 +121,27 @@ def current_windows(spark: SparkSession, state_root: str) -> DataFrame:
     )
 
 
+def current_windows(spark: SparkSession, state_root: str) -> DataFrame:
+    """Every window with the samples received so far, the table's current contents."""
+    return _windows(_totals(spark, state_root))
+
+
 def finished_windows(spark: SparkSession, state_root: str) -> DataFrame:
     """The table of windows that no sample on time can change any more, each stored once."""
     return spark.read.parquet(f"{state_root.rstrip('/')}/finished_windows")
 
 
+def _closed(totals: DataFrame) -> Column:
+    """Whether a window ended so long before the newest sample that none on time can still fall into it."""
+    newest = totals.agg(F.unix_micros(F.max("seen_at"))).first()[0]
+    bound = F.timestamp_micros(F.lit(newest).cast("long")) - F.expr(f"interval {WATERMARK_DELAY}")
+    return F.coalesce(F.col("window_end") <= bound, F.lit(False))
+
+
 def append_finished_windows(spark: SparkSession, state_root: str) -> None:
     """Add the windows that have closed since the last call; a call cut off is completed by the next."""
-    newest = _totals(spark, state_root).agg(F.max("seen_at").alias("_newest"))
-    closed = F.expr(f"window_end <= _newest - interval {WATERMARK_DELAY}")
-    windows = current_windows(spark, state_root).join(F.broadcast(newest), closed).drop("_newest")
+    totals = _totals(spark, state_root)
+    windows = _windows(totals.where(_closed(totals)))
     table = f"{state_root.rstrip('/')}/finished_windows"
     if path_exists(spark, table):
         stored = spark.read.schema(windows.schema).parquet(table).select("game_id", "window_start")
@@ -138,9 +149,12 @@ def append_finished_windows(spark: SparkSession, state_root: str) -> None:
     windows.write.mode("append").parquet(table)
 
 
-def run_hourly_peaks(spark: SparkSession, landing: str, state_root: str, files_per_batch: int = 1) -> DataFrame:
+def run_hourly_peaks(spark: SparkSession, landing: str, state_root: str, files_per_batch: int | None = None) -> DataFrame:
     """Process everything in the landing folder now and return the current windows."""
     for q in start_hourly_peaks(spark, landing, state_root, files_per_batch):
         q.awaitTermination()
     append_finished_windows(spark, state_root)
-    return current_windows(spark, state_root)
+    # Finished windows are stored whole; only the others are still to be summed up.
+    totals = _totals(spark, state_root)
+    still_open = _windows(totals.where(~_closed(totals)))
+    return spark.read.schema(still_open.schema).parquet(f"{state_root.rstrip('/')}/finished_windows").unionByName(still_open)

@@ -67,6 +67,18 @@ def test_hourly_peaks_survive_a_restart(spark, tmp_path):
     )
 
 
+def test_a_backlog_of_small_sample_files_is_one_batch(spark, tmp_path):
+    rows, landing, state = _samples(), str(tmp_path / "landing"), tmp_path / "state"
+    spark.createDataFrame(rows, ccu_hourly.SAMPLE_SCHEMA).repartition(6).write.parquet(f"{landing}/p0")
+    got = ccu_hourly.run_hourly_peaks(spark, f"{landing}/*", str(state)).collect()
+    want = _expected(rows)
+    assert len(got) == len(want)
+    assert {(r["game_id"], r["window_start"]): (r["max_players"], r["samples"], r["avg_players"]) for r in got} == want
+    assert spark.read.parquet(str(state / "hour_totals")).select("batch_id").distinct().count() == 1
+    current_players.start_current_players(spark, f"{landing}/*", str(state)).awaitTermination()
+    assert len(list((state / "players").iterdir())) == 1
+
+
 def test_a_clock_running_ahead_drops_no_later_sample(spark, tmp_path):
     """Made-up samples: the first poller's clock is two months ahead."""
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
