@@ -149,7 +149,8 @@ class LibraryEncoder(WordEncoder):
                 known[chunk] = b"".join([known.get(w) or encode(w, w.decode("utf-8")) for w in self._words(chunk.decode("utf-8"))])
 
     def _encode(self, word: bytes, text: str) -> bytes:
-        spelled = text if text.isascii() else word.decode("latin-1").translate(self._spelling)
+        plain = text.isascii() and text.isprintable()
+        spelled = text if plain else word.decode("latin-1").translate(self._spelling)
         self._known[word] = ids = array("I", [t.id for t in self._library.model.tokenize(spelled)]).tobytes()
         return ids
 

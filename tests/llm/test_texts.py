@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -28,6 +28,7 @@ def library():
 
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(max_size=60) | st.text("abehilnorst' .,!\n<|>endoftx1é", max_size=80))
+@example(text="a\x1fb \x00\x7f, \x1f")
 @pytest.mark.parametrize("kind", [bpe.TrieEncoder, bpe.LibraryEncoder])
 def test_encoders_equal_the_library(library, kind, text):
     ids = library.encode(text, add_special_tokens=False).ids
