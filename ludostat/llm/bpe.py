@@ -61,8 +61,9 @@ class WordEncoder:
         self.names |= {i: name for name, i in self.special.items()}
         self._split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._known: dict[bytes, bytes] = {}
-        self._library = Tokenizer.from_file(path)
-        self._spelling = {byte: char for char, byte in _byte_characters().items()}
+        # Cutting text needs the vocabulary's rules, not a second copy of its words.
+        rules = spec | {"added_tokens": [], "model": spec["model"] | {"vocab": {}, "merges": []}}
+        self._cut = Tokenizer.from_str(json.dumps(rules)).pre_tokenizer
         self._prepare(spec["model"])
 
     def _prepare(self, model: dict) -> None:
@@ -75,7 +76,7 @@ class WordEncoder:
         """
         if max(chunk) < "\u0250":
             return [w.encode("utf-8") for w in _WORD.findall(chunk)]
-        cut = self._library.pre_tokenizer.pre_tokenize_str(chunk)
+        cut = self._cut.pre_tokenize_str(chunk)
         return [bytes(_BYTES[c] for c in word) for word, _ in cut]
 
     def _learn(self, chunks: set[bytes]) -> None:
@@ -130,6 +131,11 @@ class LibraryEncoder(WordEncoder):
 
     most_known = 450_000
 
+    def __init__(self, path: str):
+        super().__init__(path)
+        self._library = Tokenizer.from_file(path)
+        self._spelling = {byte: char for char, byte in _byte_characters().items()}
+
     def _learn(self, chunks: set[bytes]) -> None:
         """Add the encodings of unseen stretches between white space.
 
@@ -315,8 +321,8 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
         enc = encoder(vocabulary)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 250):
+                part = batch.slice(start, 250)
                 ids = enc.encode_batch(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [

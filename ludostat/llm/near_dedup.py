@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ludostat.llm.components import components
 from ludostat.llm.shingles import shingle_sets
-from ludostat.llm.storage import shuffle_partitions, stored
+from ludostat.llm.storage import release_held, shuffle_partitions, stored
 
 TREES = 16
 DEPTH = 6
@@ -54,6 +54,7 @@ def min_hashes(shingles: np.ndarray) -> bytes:
 def _sign(batches: Iterator) -> Iterator:
     import pyarrow as pa
 
+    release_held()
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)

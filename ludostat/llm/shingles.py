@@ -8,8 +8,8 @@ WORDS = 5
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = 0xC2B2AE3D27D4EB4F | 1
-# Bytes hashed together; one longer text is still hashed whole.
-_BLOCK = 1 << 20
+# Bytes hashed together, each of which takes about 20 more meanwhile; one longer text is still hashed whole.
+_BLOCK = 1 << 18
 _powers: dict[int, np.ndarray] = {}
 
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,12 @@ def held_by_worker(key: Hashable, make: Callable[[], Any]) -> Any:
 
 
 def release_held() -> None:
-    """Make room in a Python worker: workers outlive a job, and with them what they hold."""
+    """Make room in a Python worker: workers outlive a job, and with them what they hold.
+
+    Arrow keeps the memory of batches that are done with, and gives it back only when asked.
+    """
     _held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

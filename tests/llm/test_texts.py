@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -38,6 +39,18 @@ def test_encoders_equal_the_library(library, kind, text):
     assert enc.decode(found) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_hashing_many_texts_takes_little_memory(words):
+    texts = [words(seed, 4000) for seed in range(100)]
+    shingle_sets(texts[:1])
+    tracemalloc.start()
+    try:
+        sizes = [len(s) for s in shingle_sets(texts)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == [3996] * 100 and peak < 12e6
+
+
 def test_encoded_documents(spark, library, words):
     texts = [None, "", "a<|endoftext|>b", "x" * 20_000, words(1, 3000), words(1, 3000)]
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS).withColumn("ids", F.lit(1))
